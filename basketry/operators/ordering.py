@@ -32,7 +32,8 @@ def kth_smallest(df: DataFrame, column: str, k: int, buckets: int = 4096,
     while True:
         width = (hi - lo) // buckets + 1
         in_range = df.where(c.between(lo, hi))
-        bucket = F.floor((c.cast("decimal(38,0)") - F.lit(lo)) / F.lit(width)).cast("long")
+        # Exact integer division on decimals, so no key range can overflow a long.
+        bucket = F.expr(f"(CAST(`{column}` AS DECIMAL(38,0)) - {lo}) div {width}").cast("long")
         hist = sorted(
             (int(r["b"]), int(r["n"]))
             for r in in_range.groupBy(bucket.alias("b")).agg(F.count(F.lit(1)).alias("n")).collect()
