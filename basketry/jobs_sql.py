@@ -213,10 +213,11 @@ SELECT row_number() OVER (ORDER BY date_time ASC NULLS LAST, transaction_id, lin
 FROM parsed"""
 
 ITEM_TIME_PROFILE = f"""
-SELECT item, arg_max(period_day, line_no) AS period_day, arg_max(weekday_weekend, line_no) AS weekday_weekend
-FROM (SELECT line_no, {_strip('item')} AS item, period_day, weekday_weekend FROM till_lines)
-WHERE item IS NOT NULL AND item <> ''
-GROUP BY item"""
+SELECT item, last.p AS period_day, last.w AS weekday_weekend
+FROM (SELECT item, arg_max({{'p': period_day, 'w': weekday_weekend}}, line_no) AS last
+      FROM (SELECT line_no, {_strip('item')} AS item, period_day, weekday_weekend FROM till_lines)
+      WHERE item IS NOT NULL AND item <> ''
+      GROUP BY item)"""
 
 PARSE_TIMESTAMPS = """
 SELECT line_no,
@@ -386,9 +387,10 @@ GROUP BY c.basket_id, c.held_out, c.context"""
 
 TIME_FLAGS = _with(_BASKETS) + f""",
 profile AS (
-  SELECT item, arg_max(period_day, line_no) AS period_day, arg_max(weekday_weekend, line_no) AS weekday_weekend
-  FROM (SELECT line_no, {_strip('item')} AS item, period_day, weekday_weekend FROM till_lines)
-  WHERE item IS NOT NULL AND item <> '' GROUP BY item)
+  SELECT item, last.p AS period_day, last.w AS weekday_weekend
+  FROM (SELECT item, arg_max({{'p': period_day, 'w': weekday_weekend}}, line_no) AS last
+        FROM (SELECT line_no, {_strip('item')} AS item, period_day, weekday_weekend FROM till_lines)
+        WHERE item IS NOT NULL AND item <> '' GROUP BY item))
 SELECT b.basket_id, b.item,
        CASE WHEN p.period_day = 'morning' THEN 1.0 ELSE 0.0 END AS is_morning,
        CASE WHEN p.period_day = 'afternoon' THEN 1.0 ELSE 0.0 END AS is_afternoon,
@@ -474,10 +476,10 @@ fired AS (
   FROM baskets b JOIN saved_one r
     ON list_has_all(b.items, r.antecedents) AND NOT list_contains(b.items, r.consequent))
 SELECT b.basket_id,
-       CASE WHEN count(f.lift) = 0 THEN 'no_rules'
+       CASE WHEN count(f.pos) = 0 THEN 'no_rules'
             WHEN bool_or(f.pos <= 5 AND round(f.lift, 3) > 1.0) THEN 'recommended'
             ELSE 'none_strong' END AS status,
-       count(f.lift) AS n_matched
+       count(f.pos) AS n_matched
 FROM baskets b LEFT JOIN fired f ON f.basket_id = b.basket_id
 GROUP BY b.basket_id"""
 

@@ -84,6 +84,37 @@ def recommend_by_popularity(contexts: DataFrame, pool: DataFrame, keys: list[str
     )
 
 
+def _shown_rules(contexts: DataFrame, rules: DataFrame, keys: list[str], k: int,
+                 context_column: str) -> DataFrame:
+    """Per context: ``n_matched`` (all firing rules) and ``_shown``, the k best of them.
+
+    The exploded context is left-joined to the rules on the first antecedent
+    item, so every context comes out, and the firing rules of a context are
+    collected and sorted as one small array (lift, then confidence, descending;
+    ties by antecedent, then consequent) instead of sorting all rows with a
+    window.  With the contexts already partitioned by their key, as cleaned
+    basket tables are, the aggregation needs no shuffle.
+    """
+    ctx = F.col(context_column)
+    keyed = rules.select("antecedents", "consequent", "confidence", "lift").withColumn(
+        "_first", F.get("antecedents", 0))
+    exploded = contexts.select(*keys, ctx, F.explode_outer(context_column).alias("_first"))
+    joined = exploded.join(sized_broadcast(keyed), "_first", "left")
+    fires = F.coalesce(
+        F.col("antecedents").isNotNull() & _holds_antecedent(ctx) & ~F.array_contains(ctx, F.col("consequent")),
+        F.lit(False))
+    # Ascending order of this struct is the display order; missing measures sort last.
+    entry = F.struct(
+        F.col("lift").isNull().alias("_no_lift"), (-F.col("lift")).alias("_neg_lift"),
+        F.col("confidence").isNull().alias("_no_conf"), (-F.col("confidence")).alias("_neg_conf"),
+        "antecedents", "consequent", "confidence", "lift")
+    per = joined.groupBy(*keys).agg(
+        F.count_if(fires).alias("n_matched"),
+        F.collect_list(F.when(fires, entry)).alias("_fired"),
+    )
+    return per.select(*keys, "n_matched", F.slice(F.array_sort("_fired"), 1, k).alias("_shown"))
+
+
 def explain_recommendations(contexts: DataFrame, rules: DataFrame, keys: list[str], k: int = 5,
                             context_column: str = "context") -> DataFrame:
     """Per context, the k best firing one-consequent rules with rounded measures and a label.
@@ -92,17 +123,15 @@ def explain_recommendations(contexts: DataFrame, rules: DataFrame, keys: list[st
     antecedent, then consequent.  A consequent may appear more than once.
     The label reads the unrounded lift.
     """
-    fired = match_rules(contexts, rules.select("antecedents", "consequent", "confidence", "lift"),
-                        keys, context_column)
-    ranked = top_k(fired, keys, [F.desc("lift"), F.desc("confidence"), F.asc("antecedents"),
-                                 F.asc("consequent")], k)
-    return ranked.select(
-        *keys, "rank",
-        F.array_join("antecedents", " + ").alias("antecedent"),
-        "consequent",
-        F.round("confidence", 3).alias("confidence"),
-        F.round("lift", 3).alias("lift"),
-        lift_label("lift").alias("label"),
+    shown = _shown_rules(contexts, rules, keys, k, context_column)
+    rows = shown.select(*keys, F.posexplode("_shown").alias("_pos", "_r"))
+    return rows.select(
+        *keys, (F.col("_pos") + 1).cast("int").alias("rank"),
+        F.array_join("_r.antecedents", " + ").alias("antecedent"),
+        F.col("_r.consequent").alias("consequent"),
+        F.round("_r.confidence", 3).alias("confidence"),
+        F.round("_r.lift", 3).alias("lift"),
+        lift_label("_r.lift").alias("label"),
     )
 
 
@@ -112,23 +141,9 @@ def recommendation_status(contexts: DataFrame, rules: DataFrame, keys: list[str]
 
     ``n_matched`` counts every firing rule.  The status looks only at the k
     rules an explanation would show, and at their lift rounded to 3 places.
-    Contexts that fire nothing are kept through a left join of the exploded
-    context to the rules, so the whole answer is one aggregation per context.
     """
-    ctx = F.col(context_column)
-    keyed = rules.select("antecedents", "consequent", "confidence", "lift").withColumn(
-        "_first", F.get("antecedents", 0))
-    exploded = contexts.select(*keys, ctx, F.explode_outer(context_column).alias("_first"))
-    joined = exploded.join(sized_broadcast(keyed), "_first", "left")
-    fires = F.col("antecedents").isNotNull() & _holds_antecedent(ctx) & ~F.array_contains(ctx, F.col("consequent"))
-    flagged = joined.withColumn("_fires", F.coalesce(fires, F.lit(False)))
-    order = Window.partitionBy(*keys).orderBy(
-        F.desc("_fires"), F.desc("lift"), F.desc("confidence"), F.asc("antecedents"), F.asc("consequent"))
-    shown = flagged.withColumn("_pos", F.row_number().over(order))
-    summary = shown.groupBy(*keys).agg(
-        F.count_if("_fires").alias("n_matched"),
-        F.bool_or(F.col("_fires") & (F.col("_pos") <= k) & (F.round("lift", 3) > F.lit(1.0))).alias("_strong"),
-    )
+    shown = _shown_rules(contexts, rules, keys, k, context_column)
+    strong = F.exists("_shown", lambda r: F.round(r["lift"], 3) > F.lit(1.0))
     status = (F.when(F.col("n_matched") == 0, "no_rules")
-              .when(F.col("_strong"), "recommended").otherwise("none_strong"))
-    return summary.select(*keys, status.alias("status"), "n_matched")
+              .when(strong, "recommended").otherwise("none_strong"))
+    return shown.select(*keys, status.alias("status"), "n_matched")
