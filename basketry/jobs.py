@@ -201,7 +201,7 @@ def transactions_to_rules(spark, data_dir, out_dir=None):
 
 
 def text_baskets_to_rules(spark, data_dir):
-    texts = spark.read.schema(IO.BASKET_TEXT_SCHEMA).parquet(_table(data_dir, "basket_texts"))
+    texts = IO.read_basket_texts(spark, _table(data_dir, "basket_texts"))
     baskets = keep(IO.clean_basket_texts(texts))
     return M.mine_rules(baskets, MIN_SUPPORT, MIN_CONFIDENCE)[1]
 
@@ -318,7 +318,7 @@ def explain_saved_rules(spark, data_dir, out_dir=None):
 
 
 def explain_text_baskets(spark, data_dir):
-    texts = spark.read.schema(IO.BASKET_TEXT_SCHEMA).parquet(_table(data_dir, "basket_texts"))
+    texts = IO.read_basket_texts(spark, _table(data_dir, "basket_texts"))
     baskets = IO.clean_basket_texts(texts).select("transaction", F.col("items").alias("context"))
     return P.explain_recommendations(baskets, _saved_one_consequent(spark, data_dir), ["transaction"], EXPLAIN_K)
 

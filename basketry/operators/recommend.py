@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from basketry.functions.measures import lift_label
 from basketry.operators.joins import sized_broadcast
+from basketry.operators.ordering import with_global_index
 
 
 def _holds_antecedent(context: Column) -> Column:
@@ -84,35 +85,63 @@ def recommend_by_popularity(contexts: DataFrame, pool: DataFrame, keys: list[str
     )
 
 
-def _shown_rules(contexts: DataFrame, rules: DataFrame, keys: list[str], k: int,
-                 context_column: str) -> DataFrame:
-    """Per context: ``n_matched`` (all firing rules) and ``_shown``, the k best of them.
-
-    The exploded context is left-joined to the rules on the first antecedent
-    item, so every context comes out, and the firing rules of a context are
-    collected and sorted as one small array (lift, then confidence, descending;
-    ties by antecedent, then consequent) instead of sorting all rows with a
-    window.  With the contexts already partitioned by their key, as cleaned
-    basket tables are, the aggregation needs no shuffle.
+def display_order(rules: DataFrame) -> DataFrame:
+    """Number one-consequent rules 1.. in display order as ``rule_rank``.
+
+    Display order is lift, then confidence, both descending with missing values
+    last; ties go to the smaller antecedent, then consequent.  The rule table is
+    small next to the baskets, and the exact distributed index keeps even a
+    large one out of a single task.  The result is checkpointed, so ranks never
+    change when a task is recomputed.
+    """
+    if "rule_rank" in rules.columns:
+        return rules
+    order = [F.asc(F.col("lift").isNull()), F.asc(-F.col("lift")),
+             F.asc(F.col("confidence").isNull()), F.asc(-F.col("confidence")),
+             F.asc("antecedents"), F.asc("consequent")]
+    ranked = with_global_index(rules.select("antecedents", "consequent", "confidence", "lift"), order, "rule_rank")
+    return ranked.withColumn("rule_rank", F.col("rule_rank").cast("long"))
+
+
+def _fires(ctx: Column, antecedents: Column, consequent: Column) -> Column:
+    holds = (F.size(antecedents) == 1) | F.forall(antecedents, lambda x: F.array_contains(ctx, x))
+    return holds & ~F.array_contains(ctx, consequent)
+
+
+def _every_context_fired(contexts: DataFrame, ranked: DataFrame, keys: list[str],
+                         context_column: str) -> tuple[DataFrame, Column]:
+    """Exploded contexts left-joined to ranked rules on the first antecedent item.
+
+    Returns the joined rows (every context appears at least once) and the
+    condition that the row's rule fires for its context.  The condition is
+    compiled code; the antecedent subset test runs only for multi-item
+    antecedents.
     """
     ctx = F.col(context_column)
-    keyed = rules.select("antecedents", "consequent", "confidence", "lift").withColumn(
+    keyed = ranked.select("antecedents", "consequent", "rule_rank", "lift").withColumn(
         "_first", F.get("antecedents", 0))
     exploded = contexts.select(*keys, ctx, F.explode_outer(context_column).alias("_first"))
     joined = exploded.join(sized_broadcast(keyed), "_first", "left")
-    fires = F.coalesce(
-        F.col("antecedents").isNotNull() & _holds_antecedent(ctx) & ~F.array_contains(ctx, F.col("consequent")),
-        F.lit(False))
-    # Ascending order of this struct is the display order; missing measures sort last.
-    entry = F.struct(
-        F.col("lift").isNull().alias("_no_lift"), (-F.col("lift")).alias("_neg_lift"),
-        F.col("confidence").isNull().alias("_no_conf"), (-F.col("confidence")).alias("_neg_conf"),
-        "antecedents", "consequent", "confidence", "lift")
+    fires = F.coalesce(F.col("antecedents").isNotNull() & _fires(ctx, F.col("antecedents"), F.col("consequent")),
+                       F.lit(False))
+    return joined, fires
+
+
+def _shown_rules(contexts: DataFrame, ranked: DataFrame, keys: list[str], k: int,
+                 context_column: str) -> DataFrame:
+    """Per context: ``n_matched`` (all firing rules) and ``_shown``, the ranks of the k best.
+
+    Each firing rule contributes only its display rank, a single long, so the
+    per-context sort is over plain numbers; a context collects at most as many
+    ranks as there are rules.  With the contexts already partitioned by their
+    key, as cleaned basket tables are, the aggregation needs no shuffle.
+    """
+    joined, fires = _every_context_fired(contexts, ranked, keys, context_column)
     per = joined.groupBy(*keys).agg(
         F.count_if(fires).alias("n_matched"),
-        F.collect_list(F.when(fires, entry)).alias("_fired"),
+        F.collect_list(F.when(fires, F.col("rule_rank"))).alias("_fired"),
     )
-    return per.select(*keys, "n_matched", F.slice(F.array_sort("_fired"), 1, k).alias("_shown"))
+    return per.select(*keys, "n_matched", F.slice(F.array_sort("_fired"), 1, max(k, 0)).alias("_shown"))
 
 
 def explain_recommendations(contexts: DataFrame, rules: DataFrame, keys: list[str], k: int = 5,
@@ -123,15 +152,17 @@ def explain_recommendations(contexts: DataFrame, rules: DataFrame, keys: list[st
     antecedent, then consequent.  A consequent may appear more than once.
     The label reads the unrounded lift.
     """
-    shown = _shown_rules(contexts, rules, keys, k, context_column)
-    rows = shown.select(*keys, F.posexplode("_shown").alias("_pos", "_r"))
-    return rows.select(
+    ranked = display_order(rules)
+    shown = _shown_rules(contexts, ranked, keys, k, context_column)
+    rows = shown.select(*keys, F.posexplode("_shown").alias("_pos", "rule_rank"))
+    joined = rows.join(sized_broadcast(ranked), "rule_rank")
+    return joined.select(
         *keys, (F.col("_pos") + 1).cast("int").alias("rank"),
-        F.array_join("_r.antecedents", " + ").alias("antecedent"),
-        F.col("_r.consequent").alias("consequent"),
-        F.round("_r.confidence", 3).alias("confidence"),
-        F.round("_r.lift", 3).alias("lift"),
-        lift_label("_r.lift").alias("label"),
+        F.array_join("antecedents", " + ").alias("antecedent"),
+        "consequent",
+        F.round("confidence", 3).alias("confidence"),
+        F.round("lift", 3).alias("lift"),
+        lift_label("lift").alias("label"),
     )
 
 
@@ -142,8 +173,13 @@ def recommendation_status(contexts: DataFrame, rules: DataFrame, keys: list[str]
     ``n_matched`` counts every firing rule.  The status looks only at the k
     rules an explanation would show, and at their lift rounded to 3 places.
     """
-    shown = _shown_rules(contexts, rules, keys, k, context_column)
-    strong = F.exists("_shown", lambda r: F.round(r["lift"], 3) > F.lit(1.0))
+    joined, fires = _every_context_fired(contexts, display_order(rules), keys, context_column)
+    # Shown rules come in falling lift, so the first one shown has the highest lift of them.
+    per = joined.groupBy(*keys).agg(
+        F.count_if(fires).alias("n_matched"),
+        F.min_by(F.when(fires, F.col("lift")), F.when(fires, F.col("rule_rank"))).alias("_top_lift"),
+    )
+    strong = F.lit(False) if k <= 0 else F.coalesce(F.round("_top_lift", 3) > F.lit(1.0), F.lit(False))
     status = (F.when(F.col("n_matched") == 0, "no_rules")
               .when(strong, "recommended").otherwise("none_strong"))
-    return shown.select(*keys, status.alias("status"), "n_matched")
+    return per.select(*keys, status.alias("status"), "n_matched")

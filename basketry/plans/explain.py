@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from basketry.operators.features import draw_hash, item_array
 from basketry.operators.ranker import recommend_by_model
-from basketry.operators.recommend import explain_recommendations, recommendation_status
+from basketry.operators.recommend import display_order, explain_recommendations, recommendation_status
+from basketry.session import keep
 
 
 def explain_saved_rules(baskets: DataFrame, rules: DataFrame, k: int = 5,
@@ -20,8 +21,9 @@ def explain_saved_rules(baskets: DataFrame, rules: DataFrame, k: int = 5,
     shown one has rounded lift above 1.
     """
     contexts = baskets.select(id_column, F.col("items").alias("context"))
-    explanations = explain_recommendations(contexts, rules, [id_column], k)
-    status = recommendation_status(contexts, rules, [id_column], k)
+    ranked = keep(display_order(rules))
+    explanations = explain_recommendations(contexts, ranked, [id_column], k)
+    status = recommendation_status(contexts, ranked, [id_column], k)
     return explanations, status
 
 

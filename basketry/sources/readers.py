@@ -48,11 +48,36 @@ def _load(spark: SparkSession, path: str, schema: T.StructType | None, fmt: str)
     return reader.format(fmt).load(path)
 
 
+def spread_thin(df: DataFrame, *by: str) -> DataFrame:
+    """Hash-partition a scan by ``by`` when it came out in fewer partitions than cores.
+
+    A small file with one row group scans as one task, and every per-row step
+    after it (regular expressions, array functions) would run in that task
+    alone.  Large inputs already scan in many partitions and
+    pass through unchanged.  Hashing on a key, rather than dealing rows round
+    robin, keeps a recomputed partition identical and lets a later grouping on
+    the same key reuse the partitioning.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *by)
+
+
 def read_till_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Raw till lines with the fixed till-line schema, text left untouched."""
     return _load(spark, path, TILL_LINE_SCHEMA, fmt)
 
 
+def read_basket_texts(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Baskets saved as list text (``transaction, items``), text left untouched.
+
+    Parsing the text is the costly per-row step and nothing groups the rows
+    before it, so a thin scan is spread over the cores first.
+    """
+    return spread_thin(_load(spark, path, BASKET_TEXT_SCHEMA, fmt), "transaction")
+
+
 def read_transactions(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Till lines typed for the jobs: the till time parsed day first, all else raw.
 
@@ -107,7 +132,7 @@ def read_baskets_csv(spark: SparkSession, path: str, fmt: str = "csv") -> DataFr
     Names keep their inner text and written order; unreadable text gives a
     null list and the row is kept.
     """
-    return parse_basket_texts(_load(spark, path, BASKET_TEXT_SCHEMA, fmt))
+    return parse_basket_texts(read_basket_texts(spark, path, fmt))
 
 
 def parse_basket_texts(texts: DataFrame, id_column: str = "transaction",
