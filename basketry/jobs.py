@@ -448,7 +448,7 @@ def feature_importance(spark, data_dir):
 def recommend_by_model(spark, data_dir):
     setup = _evaluation(spark, data_dir)
     model, _, vocab = EV.fit_ranker(setup, _profile(spark, data_dir), seed=SEED)
-    return R.recommend_by_model(setup.cases, setup.rules, F.broadcast(X.item_array(vocab)), model,
+    return R.recommend_by_model(setup.cases, setup.rules, vocab, model,
                                 ["basket_id", "held_out"], K)
 
 

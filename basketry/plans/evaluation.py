@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from basketry.operators.baskets import leave_one_out, popular_pool, split_parts, vocabulary
 from basketry.operators.evaluate import (CASE_KEYS, case_denominators, evaluation_cases, evaluation_summary,
                                          popularity_case_scores, rule_case_scores, score_ranked)
-from basketry.operators.features import item_array, training_examples
+from basketry.operators.features import training_examples
 from basketry.operators.mining import association_rules, frequent_itemsets, rule_metrics
 from basketry.operators.ranker import recommend_by_model, train_ranker
 from basketry.operators.rules import recommendation_rules, top_rules_per_antecedent
@@ -109,7 +109,7 @@ def compare_recommenders(setup: EvaluationSetup, profile: DataFrame | None, k: i
     """
     model, _, vocab = fit_ranker(setup, profile, seed=seed, max_iter=max_iter)
     scores = keep(case_scores(setup, k))
-    dense_recs = recommend_by_model(setup.cases, setup.rules, F.broadcast(item_array(vocab)), model, CASE_KEYS, k)
+    dense_recs = recommend_by_model(setup.cases, setup.rules, vocab, model, CASE_KEYS, k)
     dense_answered = score_ranked(dense_recs, CASE_KEYS, "dense", k)
     dense = (setup.cases.select(*CASE_KEYS)
              .join(dense_answered, CASE_KEYS, "left")

@@ -6,7 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.operators.features import draw_hash, item_array
+from basketry.operators.features import draw_hash
 from basketry.operators.ranker import recommend_by_model
 from basketry.operators.recommend import display_order, explain_recommendations, recommendation_status
 from basketry.session import keep
@@ -47,6 +47,6 @@ def sample_predictions(test: DataFrame, rules: DataFrame, vocab: DataFrame, mode
     cases = drawn.select("draw", "basket_id", F.element_at("items", pos.cast("int")).alias("held_out"), "items")
     cases = cases.select("draw", "basket_id", "held_out",
                          F.array_remove("items", F.col("held_out")).alias("context"))
-    recs = recommend_by_model(cases, rules, F.broadcast(item_array(vocab)), model,
+    recs = recommend_by_model(cases, rules, vocab, model,
                               ["draw", "basket_id", "held_out"], k)
     return recs.select(F.col("draw").cast("int"), "basket_id", "held_out", "rank", "item", "score")
