@@ -9,15 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters Python's str.strip() removes by default, written as a Java regex class:
-# ASCII space and \t \n \v \f \r, the separators \x1c-\x1f, NEL, NBSP, OGHAM SPACE MARK,
-# EN QUAD..HAIR SPACE, LINE and PARAGRAPH SEPARATOR, NARROW NBSP, MEDIUM MATH SPACE and
-# IDEOGRAPHIC SPACE.
-WHITESPACE_CLASS = (
-    r"[ \t\n\x{0B}\f\r\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
-    r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+# Characters Python's str.strip() removes by default, in code-point order: \t \n \v \f \r, the
+# separators \x1c-\x1f, ASCII space, NEL, NBSP, OGHAM SPACE MARK, EN QUAD..HAIR SPACE, LINE and
+# PARAGRAPH SEPARATOR, NARROW NBSP, MEDIUM MATHEMATICAL SPACE and IDEOGRAPHIC SPACE.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f\x20\x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
 )
-_OUTER_WHITESPACE = rf"\A{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+\z"
 
 # One quoted name of a Python literal: single or double quotes, backslash escapes.
 QUOTED_NAME = r"""'(?:[^'\\]|\\[\s\S])*'|"(?:[^"\\]|\\[\s\S])*\""""
@@ -29,9 +28,13 @@ COLLECTION_LITERAL = (
 
 
 def strip_outer(col: Column | str) -> Column:
-    """Remove leading and trailing white space (tabs and Unicode spaces too)."""
+    """Remove leading and trailing white space (tabs and Unicode spaces too).
+
+    ``btrim`` with an explicit character set is compiled code, with no
+    regular expression per row.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c.cast("string"), _OUTER_WHITESPACE, "")
+    return F.btrim(c.cast("string"), F.lit(WHITESPACE_CHARS))
 
 
 def clean_item_array(col: Column | str) -> Column:

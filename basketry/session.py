@@ -14,8 +14,9 @@ import tempfile
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-# Frames smaller than this many rows may be broadcast after their size is counted.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Frames of at most this many rows may be broadcast after they are counted: rule, itemset and
+# vocabulary rows are small (a few item names and doubles), so the bound keeps a broadcast to tens of MB.
+BROADCAST_ROW_LIMIT = 500_000
 
 
 def build_session(app_name: str = "basketry", master: str | None = None,
