@@ -200,6 +200,11 @@ def transactions_to_rules(spark, data_dir, out_dir=None):
                                     MIN_SUPPORT, MIN_CONFIDENCE)
 
 
+def rules_by_period(spark, data_dir):
+    """Rules mined separately for the receipts of each time of day."""
+    return PM.rules_by_period(till_lines(spark, data_dir), MIN_SUPPORT, MIN_CONFIDENCE)
+
+
 def text_baskets_to_rules(spark, data_dir):
     texts = IO.read_basket_texts(spark, _table(data_dir, "basket_texts"))
     baskets = keep(IO.clean_basket_texts(texts))

@@ -57,6 +57,23 @@ def build_baskets(lines: DataFrame) -> DataFrame:
     )
 
 
+def receipts_with_period(lines: DataFrame) -> DataFrame:
+    """Receipts as baskets with the time of day they were rung up: ``transaction_id, items, period``.
+
+    All lines of a receipt share its till time, so the period is taken from
+    its earliest line (lowest line_no) that has one, lower-cased and stripped;
+    a receipt whose lines carry none gets a null period.  One aggregation,
+    combined map-side like ``build_baskets``.
+    """
+    period = F.lower(strip_outer("period_day"))
+    period = F.when(period != F.lit(""), period)
+    kept = kept_lines(lines).select("transaction_id", "item", "line_no", period.alias("period"))
+    return kept.groupBy("transaction_id").agg(
+        F.array_sort(F.collect_set("item")).alias("items"),
+        F.min_by("period", F.when(F.col("period").isNotNull(), F.col("line_no"))).alias("period"),
+    )
+
+
 def canonical_baskets(baskets: DataFrame, id_column: str = "basket_id",
                       items_column: str = "items") -> DataFrame:
     """Clean a stored basket table: one row per id, items canonical.

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from basketry.operators.baskets import build_baskets
+from basketry.functions.measures import MEASURE_COLUMNS
+from basketry.operators.baskets import build_baskets, receipts_with_period
 from basketry.operators.mining import mine_rules
 from basketry.session import keep
 from basketry.sources.readers import read_till_lines
@@ -40,3 +45,39 @@ def transactions_to_rules(spark: SparkSession, lines_path: str, out_dir: str, mi
     baskets = build_baskets(read_till_lines(spark, lines_path, fmt))
     table = write_baskets_parquet(baskets, f"{out_dir}/baskets_parquet")
     return mine_basket_rules(table, out_dir, min_support, min_confidence)
+
+
+# A guard on the labels of the period column: each label is mined as its own basket table.
+MAX_PERIODS = 64
+
+PERIOD_RULE_SCHEMA = T.StructType(
+    [T.StructField("period", T.StringType()), T.StructField("n_baskets", T.LongType()),
+     T.StructField("antecedents", T.ArrayType(T.StringType())),
+     T.StructField("consequents", T.ArrayType(T.StringType()))]
+    + [T.StructField(m, T.DoubleType()) for m in MEASURE_COLUMNS]
+)
+
+
+def rules_by_period(lines: DataFrame, min_support: float = 0.01, min_confidence: float = 0.2) -> DataFrame:
+    """Association rules mined separately for each time of day of the receipts.
+
+    Each receipt counts in the period it was rung up in (``receipts_with_period``);
+    within a period, supports are shares of that period's receipts, so a pairing
+    that only holds in the morning shows up there even if it is rare over the
+    day.  Receipts without a period are left out.  Periods are a handful of
+    labels; each is mined by its own distributed FP-Growth over its receipts.
+    """
+    receipts = keep(receipts_with_period(lines))
+    counts = receipts.where(F.col("period").isNotNull()).groupBy("period").agg(F.count(F.lit(1)).alias("n"))
+    labels = counts.orderBy("period").limit(MAX_PERIODS + 1).collect()
+    if len(labels) > MAX_PERIODS:
+        raise ValueError(f"more than {MAX_PERIODS} distinct periods; is period_day a time-of-day label?")
+    parts = []
+    for row in labels:
+        baskets = receipts.where(F.col("period") == F.lit(row["period"])).select("items")
+        _, rules = mine_rules(baskets, min_support, min_confidence, n_baskets=row["n"])
+        parts.append(rules.select(F.lit(row["period"]).alias("period"), F.lit(row["n"]).cast("long").alias("n_baskets"),
+                                  "antecedents", "consequents", *MEASURE_COLUMNS))
+    if not parts:
+        return receipts.sparkSession.createDataFrame([], PERIOD_RULE_SCHEMA)
+    return reduce(DataFrame.unionByName, parts)
