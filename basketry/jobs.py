@@ -44,6 +44,7 @@ def _table(data_dir: str, name: str) -> str:
 
 
 def till_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw till_lines table with its fixed schema."""
     return IO.read_till_lines(spark, _table(data_dir, "till_lines"))
 
 
@@ -59,16 +60,19 @@ def saved_rule_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _mined(spark, data_dir, one_item_consequents=False):
+    """(itemsets, rules with twelve measures) mined from the cleaned list baskets."""
     baskets = list_baskets(spark, data_dir)
     return M.mine_rules(baskets, MIN_SUPPORT, MIN_CONFIDENCE, one_item_consequents=one_item_consequents)
 
 
 def _one_consequent_mined(spark, data_dir):
+    """Mined rules with a one-item consequent, exposed as ``consequent``."""
     _, rules = _mined(spark, data_dir, one_item_consequents=True)
     return RU.single_consequent_rules(rules)
 
 
 def _evaluation(spark, data_dir, single_antecedent=False):
+    """Split the list baskets by id and learn rules and the popularity pool on the training part."""
     return EV.prepare_evaluation(list_baskets(spark, data_dir), TRAIN_FRACTION, MIN_SUPPORT, MIN_CONFIDENCE,
                                  single_antecedent, CAP, POOL)
 
@@ -81,30 +85,37 @@ def build_baskets(spark, data_dir):
 
 
 def item_popularity(spark, data_dir):
+    """Per item, the number of list baskets holding it."""
     return B.item_popularity(list_baskets(spark, data_dir))
 
 
 def top_popular_items(spark, data_dir):
+    """The 3k most popular items, ranked by basket count, ties by smaller item."""
     return B.top_popular_items(list_baskets(spark, data_dir), 3 * K)
 
 
 def encode_baskets(spark, data_dir):
+    """Each list basket as sorted positions in the code-point-ordered vocabulary, plus its size."""
     return B.encode_baskets(list_baskets(spark, data_dir))
 
 
 def sort_transactions(spark, data_dir):
+    """Kept till lines numbered by till time (missing last), then receipt id, then line."""
     return B.sort_transactions(till_lines(spark, data_dir))
 
 
 def item_time_profile(spark, data_dir):
+    """Per item, the time of day and day type of its till line with the highest line_no."""
     return B.item_time_profile(till_lines(spark, data_dir))
 
 
 def leave_one_out(spark, data_dir):
+    """One case per item of every list basket of two or more items, that item held out."""
     return B.leave_one_out(list_baskets(spark, data_dir))
 
 
 def ordered_split(spark, data_dir):
+    """Each list basket labelled train (the lowest 80% of ids) or test."""
     return B.ordered_split(list_baskets(spark, data_dir), TRAIN_FRACTION).select("basket_id", "part")
 
 
@@ -127,46 +138,56 @@ def dataset_summary(spark, data_dir):
 # ---- readers, parsers and writers --------------------------------------------------------
 
 def read_transactions(spark, data_dir):
+    """Till lines typed for the jobs, the till time parsed day first; bad times become null."""
     return IO.read_transactions(spark, _table(data_dir, "till_lines"))
 
 
 def parse_timestamps(spark, data_dir):
+    """Per distinct line_no, the till time parsed day first (null when unreadable)."""
     lines = till_lines(spark, data_dir).dropDuplicates(["line_no"])
     return IO.transactions_from_lines(lines).select("line_no", "date_time")
 
 
 def clean_items(spark, data_dir):
+    """Per distinct line_no, the item name stripped of outer white space, case kept."""
     return B.clean_items(till_lines(spark, data_dir))
 
 
 def read_baskets_parquet(spark, data_dir):
+    """The basket_lists table as stored, item column chosen by name."""
     return IO.read_baskets_parquet(spark, _table(data_dir, "basket_lists"))
 
 
 def read_baskets_csv(spark, data_dir):
+    """The basket_texts table with its list text parsed into arrays (null when unreadable)."""
     return IO.read_baskets_csv(spark, _table(data_dir, "basket_texts"), fmt="parquet")
 
 
 def read_rules(spark, data_dir):
+    """The rule_texts table parsed into item arrays and twelve measures; unreadable rules dropped."""
     return IO.read_rules(spark, _table(data_dir, "rule_texts"), fmt="parquet")
 
 
 def write_baskets_parquet(spark, data_dir, out_dir=None):
+    """Save the cleaned list baskets as Parquet and return them as read back."""
     path = out_dir or scratch_path(spark, "baskets-parquet")
     return W.write_baskets_parquet(list_baskets(spark, data_dir), path)
 
 
 def write_baskets_csv(spark, data_dir, out_dir=None):
+    """Save the cleaned list baskets as CSV with Python-style list text."""
     path = out_dir or scratch_path(spark, "baskets-csv")
     return W.write_baskets_csv(list_baskets(spark, data_dir), path)
 
 
 def write_itemsets(spark, data_dir, out_dir=None):
+    """Save the frequent itemsets of the list baskets as CSV, by descending support."""
     itemsets = M.frequent_itemsets(list_baskets(spark, data_dir), MIN_SUPPORT)
     return W.write_itemsets(itemsets, out_dir or scratch_path(spark, "itemsets"))
 
 
 def write_rules(spark, data_dir, out_dir=None):
+    """Save the mined rules with all fourteen columns as CSV, in lift then confidence order."""
     _, rules = _mined(spark, data_dir)
     return W.write_rules(keep(rules), out_dir or scratch_path(spark, "rules"))
 
@@ -174,28 +195,34 @@ def write_rules(spark, data_dir, out_dir=None):
 # ---- mining ------------------------------------------------------------------------------
 
 def frequent_itemsets(spark, data_dir):
+    """Every itemset held by at least 1% of the list baskets, with count and support."""
     return M.frequent_itemsets(list_baskets(spark, data_dir), MIN_SUPPORT)
 
 
 def association_rules(spark, data_dir):
+    """Every split of a frequent itemset into antecedent -> consequent with confidence >= 0.2."""
     itemsets = M.frequent_itemsets(list_baskets(spark, data_dir), MIN_SUPPORT)
     return M.association_rules(itemsets, MIN_CONFIDENCE)
 
 
 def rule_metrics(spark, data_dir):
+    """The mined rules with all twelve interest measures."""
     return _mined(spark, data_dir)[1]
 
 
 def prepare_baskets(spark, data_dir, out_dir=None):
+    """Receipt baskets from till lines, saved as Parquet and as list text; returns the table."""
     return PM.prepare_baskets(spark, _table(data_dir, "till_lines"), out_dir or scratch_path(spark, "prepare"))
 
 
 def mine_basket_rules(spark, data_dir, out_dir=None):
+    """Itemsets and rules of the list baskets, both saved as CSV; returns the rules."""
     return PM.mine_basket_rules(list_baskets(spark, data_dir), out_dir or scratch_path(spark, "mine"),
                                 MIN_SUPPORT, MIN_CONFIDENCE)
 
 
 def transactions_to_rules(spark, data_dir, out_dir=None):
+    """Receipt baskets from till lines, saved, then mined into rules with twelve measures."""
     return PM.transactions_to_rules(spark, _table(data_dir, "till_lines"), out_dir or scratch_path(spark, "t2r"),
                                     MIN_SUPPORT, MIN_CONFIDENCE)
 
@@ -206,6 +233,7 @@ def rules_by_period(spark, data_dir):
 
 
 def text_baskets_to_rules(spark, data_dir):
+    """Rules with twelve measures mined from the baskets saved as list text."""
     texts = IO.read_basket_texts(spark, _table(data_dir, "basket_texts"))
     baskets = keep(IO.clean_basket_texts(texts))
     return M.mine_rules(baskets, MIN_SUPPORT, MIN_CONFIDENCE)[1]
@@ -214,36 +242,43 @@ def text_baskets_to_rules(spark, data_dir):
 # ---- rule tables -------------------------------------------------------------------------
 
 def single_consequent_rules(spark, data_dir):
+    """Saved rules whose consequent is one item, that item exposed as text."""
     return RU.single_consequent_rules(saved_rule_table(spark, data_dir)).select(
         "antecedents", "consequent", "support", "confidence", "lift")
 
 
 def single_antecedent_rules(spark, data_dir):
+    """Mined one-consequent rules whose antecedent is a single item."""
     rules = RU.single_antecedent_rules(_one_consequent_mined(spark, data_dir))
     return rules.select("antecedent", "consequent", "confidence", "lift")
 
 
 def positive_rules(spark, data_dir):
+    """Mined one-consequent rules with lift strictly above 1."""
     return RU.positive_rules(_one_consequent_mined(spark, data_dir)).select(
         "antecedents", "consequent", "confidence", "lift")
 
 
 def score_rules(spark, data_dir):
+    """Positive one-consequent rules scored 0.7 * lift + 0.3 * confidence."""
     scored = RU.score_rules(RU.positive_rules(_one_consequent_mined(spark, data_dir)))
     return scored.select("antecedents", "consequent", "score")
 
 
 def label_rules(spark, data_dir):
+    """Saved one-consequent rules with their lift label."""
     rules = RU.label_rules(RU.single_consequent_rules(saved_rule_table(spark, data_dir)))
     return rules.select("antecedents", "consequent", "lift", "label")
 
 
 def rank_rules(spark, data_dir):
+    """Saved rules numbered by lift, then confidence, descending."""
     return RU.rank_rules(saved_rule_table(spark, data_dir)).select(
         "rank", "antecedents", "consequents", "confidence", "lift")
 
 
 def top_rules_per_antecedent(spark, data_dir):
+    """Per antecedent, the 50 best consequents of positive mined rules by score."""
     scored = RU.recommendation_rules(_one_consequent_mined(spark, data_dir))
     return RU.top_rules_per_antecedent(scored, CAP).select(
         "antecedents", "rank", F.col("consequent").alias("item"), "score")
@@ -261,10 +296,12 @@ def strong_rules_report(spark, data_dir):
 # ---- recommenders ------------------------------------------------------------------------
 
 def _basket_contexts(baskets: DataFrame) -> DataFrame:
+    """List baskets as recommender input: the whole basket is the context."""
     return baskets.select("basket_id", F.col("items").alias("context"))
 
 
 def match_rules(spark, data_dir):
+    """Every (basket, positive one-consequent rule) pair: antecedent in the basket, consequent not."""
     baskets = list_baskets(spark, data_dir)
     rules = RU.positive_rules(_one_consequent_mined(spark, data_dir)).select("antecedents", "consequent")
     return P.match_rules(_basket_contexts(baskets), keep(rules), ["basket_id"]).select(
@@ -272,6 +309,7 @@ def match_rules(spark, data_dir):
 
 
 def recommend_by_rules(spark, data_dir):
+    """Up to ten items per list basket, each scored by the best firing mined rule."""
     baskets = list_baskets(spark, data_dir)
     _, mined = M.mine_rules(baskets, MIN_SUPPORT, MIN_CONFIDENCE, one_item_consequents=True)
     capped = RU.top_rules_per_antecedent(RU.recommendation_rules(mined), CAP)
@@ -279,6 +317,7 @@ def recommend_by_rules(spark, data_dir):
 
 
 def recommend_by_popularity(spark, data_dir):
+    """The ten most popular items (from a pool of 30) not already in each list basket."""
     baskets = list_baskets(spark, data_dir)
     return P.recommend_by_popularity(_basket_contexts(baskets), keep(B.popular_pool(baskets, 3 * K)),
                                      ["basket_id"], K)
@@ -294,22 +333,26 @@ def recommend_for_receipts(spark, data_dir):
 
 
 def recommend_from_saved_rules(spark, data_dir):
+    """Up to ten items per list basket from the saved rules, scored and capped per antecedent."""
     saved = saved_rule_table(spark, data_dir)
     capped = keep(RU.top_rules_per_antecedent(RU.recommendation_rules(saved), CAP))
     return P.recommend_by_rules(_basket_contexts(list_baskets(spark, data_dir)), capped, ["basket_id"], K)
 
 
 def _saved_one_consequent(spark, data_dir):
+    """Saved one-consequent rules with the measures explanations show, cached."""
     return keep(RU.single_consequent_rules(saved_rule_table(spark, data_dir)).select(
         "antecedents", "consequent", "confidence", "lift"))
 
 
 def explain_recommendations(spark, data_dir):
+    """Per list basket, the five best firing saved rules with rounded measures and a lift label."""
     return P.explain_recommendations(_basket_contexts(list_baskets(spark, data_dir)),
                                      _saved_one_consequent(spark, data_dir), ["basket_id"], EXPLAIN_K)
 
 
 def recommendation_status(spark, data_dir):
+    """Per list basket, whether saved rules fire and whether a shown one has rounded lift above 1."""
     return P.recommendation_status(_basket_contexts(list_baskets(spark, data_dir)),
                                    _saved_one_consequent(spark, data_dir), ["basket_id"], EXPLAIN_K)
 
@@ -323,6 +366,7 @@ def explain_saved_rules(spark, data_dir, out_dir=None):
 
 
 def explain_text_baskets(spark, data_dir):
+    """Explanations, five rules per basket, for the baskets saved as list text."""
     texts = IO.read_basket_texts(spark, _table(data_dir, "basket_texts"))
     baskets = IO.clean_basket_texts(texts).select("transaction", F.col("items").alias("context"))
     return P.explain_recommendations(baskets, _saved_one_consequent(spark, data_dir), ["transaction"], EXPLAIN_K)
@@ -331,30 +375,36 @@ def explain_text_baskets(spark, data_dir):
 # ---- evaluation --------------------------------------------------------------------------
 
 def hit_at_k(spark, data_dir):
+    """Per leave-one-out test case the rule recommender answers: is the held-out item in its top ten."""
     setup = _evaluation(spark, data_dir)
     return E.rule_case_scores(setup.cases, setup.capped_rules, K).select("basket_id", "held_out", "hit")
 
 
 def average_precision_at_k(spark, data_dir):
+    """Per test case the popularity recommender answers: hit and reciprocal rank of the held-out item."""
     setup = _evaluation(spark, data_dir)
     return E.popularity_case_scores(setup.cases, setup.pool, K).select("basket_id", "held_out", "hit", "apk")
 
 
 def evaluation_cases(spark, data_dir):
+    """Per test case and model (rules, popularity): hit, average precision and context size."""
     setup = _evaluation(spark, data_dir)
     return EV.case_scores(setup, K).select("basket_id", "held_out", "model", "hit", "apk", "context_size")
 
 
 def evaluation_summary(spark, data_dir):
+    """Per model, mean hit and mean average precision over the cases it answered."""
     return E.evaluation_summary(EV.case_scores(_evaluation(spark, data_dir), K))
 
 
 def recommendation_coverage(spark, data_dir):
+    """Per model, answered cases over two denominators of leave-one-out cases."""
     setup = _evaluation(spark, data_dir)
     return E.recommendation_coverage(EV.case_scores(setup, K), setup.test)
 
 
 def evaluate_rules_and_popularity(spark, data_dir, out_dir=None):
+    """Rules against popularity: hit rate, MAP at ten and coverage; per-case results saved as CSV."""
     setup = _evaluation(spark, data_dir)
     scores = keep(EV.case_scores(setup, K).select(
         "basket_id", "held_out", "model", "hit", "apk", "context_size"))
@@ -365,11 +415,13 @@ def evaluate_rules_and_popularity(spark, data_dir, out_dir=None):
 
 
 def evaluate_single_antecedent_rules(spark, data_dir):
+    """As the rule and popularity summary, with rules restricted to one-item antecedents."""
     setup = _evaluation(spark, data_dir, single_antecedent=True)
     return E.evaluation_summary(EV.case_scores(setup, K))
 
 
 def evaluate_counting_unanswered(spark, data_dir):
+    """Rules against popularity with every test case counted; unanswered ones score 0."""
     setup = _evaluation(spark, data_dir)
     total = E.case_denominators(setup.test).first()["all_cases"]
     summary = E.evaluation_summary(EV.case_scores(setup, K), total)
@@ -380,6 +432,7 @@ def evaluate_counting_unanswered(spark, data_dir):
 
 
 def write_evaluation(spark, data_dir, out_dir=None):
+    """Save the per-case scores and the per-model summary as CSV; returns the per-case scores."""
     setup = _evaluation(spark, data_dir)
     scores = keep(EV.case_scores(setup, K).select(
         "basket_id", "held_out", "model", "hit", "apk", "context_size"))
@@ -390,25 +443,30 @@ def write_evaluation(spark, data_dir, out_dir=None):
 # ---- ranker ------------------------------------------------------------------------------
 
 def _profile(spark, data_dir):
+    """The item time profile from the till lines, cached."""
     return keep(B.item_time_profile(till_lines(spark, data_dir)))
 
 
 def _train_cases(setup):
+    """Leave-one-out cases of the training baskets, cached."""
     return keep(B.leave_one_out(setup.train))
 
 
 def candidate_items(spark, data_dir):
+    """Per test case, every training item not in its context."""
     setup = _evaluation(spark, data_dir)
     vocab = keep(B.vocabulary(setup.train))
     return X.candidate_items(setup.cases, vocab, ["basket_id", "held_out"])
 
 
 def time_flags(spark, data_dir):
+    """Every item of every list basket with its four 0/1 time-of-day and weekend flags."""
     items = list_baskets(spark, data_dir).select("basket_id", F.explode("items").alias("item"))
     return X.time_flags(items, _profile(spark, data_dir), "item")
 
 
 def rule_features(spark, data_dir):
+    """Per training case, the rule features of its held-out item given the rest of the basket."""
     setup = _evaluation(spark, data_dir)
     cases = _train_cases(setup).withColumn("candidate", F.col("held_out"))
     feats = X.rule_features(cases, setup.rules, ["basket_id", "held_out"])
@@ -416,12 +474,14 @@ def rule_features(spark, data_dir):
 
 
 def negative_samples(spark, data_dir):
+    """Per training case, up to three seeded random training items not in the basket."""
     setup = _evaluation(spark, data_dir)
     vocab = keep(B.vocabulary(setup.train))
     return X.negative_samples(_train_cases(setup), vocab, 3, SEED)
 
 
 def training_examples(spark, data_dir):
+    """Labelled ranker examples: held-out items as positives, sampled items as negatives, eleven features."""
     setup = _evaluation(spark, data_dir)
     vocab = keep(B.vocabulary(setup.train))
     return X.training_examples(_train_cases(setup), setup.rules, vocab, _profile(spark, data_dir), 3, SEED)
@@ -436,6 +496,7 @@ def train_ranker(spark, data_dir):
 
 
 def ranker_validation(spark, data_dir):
+    """Loss and accuracy of a ranker fitted on the first 90% of examples, on both parts."""
     setup = _evaluation(spark, data_dir)
     vocab = keep(B.vocabulary(setup.train))
     examples = X.training_examples(_train_cases(setup), setup.rules, vocab, _profile(spark, data_dir), 3, SEED)
@@ -443,6 +504,7 @@ def ranker_validation(spark, data_dir):
 
 
 def feature_importance(spark, data_dir):
+    """The eleven ranker features ranked by mean absolute first-layer weight."""
     setup = _evaluation(spark, data_dir)
     model, _, _ = EV.fit_ranker(setup, _profile(spark, data_dir), seed=SEED)
     ranked = sorted(R.first_layer_importance(model), key=lambda p: (-p[1], p[0]))
@@ -451,6 +513,7 @@ def feature_importance(spark, data_dir):
 
 
 def recommend_by_model(spark, data_dir):
+    """Ten items per test case by the fitted ranker's probability over all candidate items."""
     setup = _evaluation(spark, data_dir)
     model, _, vocab = EV.fit_ranker(setup, _profile(spark, data_dir), seed=SEED)
     return R.recommend_by_model(setup.cases, setup.rules, vocab, model,
@@ -458,11 +521,13 @@ def recommend_by_model(spark, data_dir):
 
 
 def sample_predictions(spark, data_dir):
+    """The ranker's top five for five seeded draws of test baskets, one item held out."""
     setup = _evaluation(spark, data_dir)
     model, _, vocab = EV.fit_ranker(setup, _profile(spark, data_dir), seed=SEED)
     return EX.sample_predictions(setup.test, setup.rules, vocab, model, SAMPLE_DRAWS, 5, SEED)
 
 
 def evaluate_recommenders(spark, data_dir):
+    """Rules, popularity and the learned ranker compared by hit rate, MAP at ten and coverage."""
     setup = _evaluation(spark, data_dir)
     return EV.compare_recommenders(setup, _profile(spark, data_dir), K, SEED)
