@@ -227,6 +227,12 @@ def transactions_to_rules(spark, data_dir, out_dir=None):
                                     MIN_SUPPORT, MIN_CONFIDENCE)
 
 
+def popularity_by_day_type(spark, data_dir):
+    """Items ranked by receipts holding them, separately for weekday and weekend receipts."""
+    receipts = B.receipts_with_label(till_lines(spark, data_dir), "weekday_weekend", "day_type")
+    return B.popularity_by_label(receipts, "day_type")
+
+
 def rules_by_period(spark, data_dir):
     """Rules mined separately for the receipts of each time of day."""
     return PM.rules_by_period(till_lines(spark, data_dir), MIN_SUPPORT, MIN_CONFIDENCE)

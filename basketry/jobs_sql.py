@@ -515,3 +515,37 @@ QUALIFY rank <= 10"""
 
 WRITE_BASKETS_PARQUET = _with(_BASKETS) + """
 SELECT basket_id, items FROM baskets"""
+
+
+def _receipts_with_label(column: str, name: str) -> str:
+    """CTE ``labelled_receipts(basket_id, items, {name})``: the label of each receipt's earliest labelled line."""
+    label = f"nullif(lower({_strip(column)}), '')"
+    return f"""
+labelled_lines AS (
+  SELECT line_no, "transaction" AS basket_id, {_strip('item')} AS item, {label} AS label
+  FROM till_lines WHERE "transaction" IS NOT NULL AND item IS NOT NULL AND {_strip('item')} <> ''),
+labelled_receipts AS (
+  SELECT basket_id, list_sort(list_distinct(list(item))) AS items,
+         arg_min(label, line_no) FILTER (WHERE label IS NOT NULL) AS {name}
+  FROM labelled_lines GROUP BY basket_id)"""
+
+
+POPULARITY_BY_DAY_TYPE = _with(_receipts_with_label("weekday_weekend", "day_type")) + """,
+totals AS (SELECT day_type, count(*) AS n FROM labelled_receipts WHERE day_type IS NOT NULL GROUP BY day_type),
+counts AS (
+  SELECT day_type, item, count(*) AS basket_count
+  FROM (SELECT day_type, unnest(items) AS item FROM labelled_receipts WHERE day_type IS NOT NULL)
+  GROUP BY day_type, item)
+SELECT c.day_type, row_number() OVER (PARTITION BY c.day_type ORDER BY c.basket_count DESC, c.item)::INTEGER AS rank,
+       c.item, c.basket_count, c.basket_count::DOUBLE / t.n::DOUBLE AS share
+FROM counts c JOIN totals t USING (day_type)"""
+
+# The time-of-day labels of the till lines, as the till exports them.
+_PERIODS = ("morning", "afternoon", "evening", "night")
+
+RULES_BY_PERIOD = _with(
+    _receipts_with_label("period_day", "period"),
+    *[f"r_{p} AS (SELECT basket_id, items FROM labelled_receipts WHERE period = '{p}')" for p in _PERIODS],
+    *[_mining(f"r_{p}", f"p_{p}") for p in _PERIODS],
+) + "\n" + "\nUNION ALL\n".join(
+    f"SELECT '{p}' AS period, (SELECT n FROM p_{p}_n) AS n_baskets, * FROM p_{p}_rules" for p in _PERIODS)

@@ -7,7 +7,7 @@ as join and grouping keys.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.functions.text import clean_item_array, strip_outer
@@ -57,23 +57,47 @@ def build_baskets(lines: DataFrame) -> DataFrame:
     )
 
 
-def receipts_with_period(lines: DataFrame) -> DataFrame:
-    """Receipts as baskets with the time of day they were rung up: ``transaction_id, items, period``.
+def receipts_with_label(lines: DataFrame, label_column: str, name: str) -> DataFrame:
+    """Receipts as baskets with one label of their till time: ``transaction_id, items, {name}``.
 
-    All lines of a receipt share its till time, so the period is taken from
-    its earliest line (lowest line_no) that has one, lower-cased and stripped;
-    a receipt whose lines carry none gets a null period.  One aggregation,
-    combined map-side like ``build_baskets``.
+    All lines of a receipt share its till time, so the label is taken from its
+    earliest line (lowest line_no) that has one, lower-cased and stripped; a
+    receipt whose lines carry none gets null.  One aggregation, combined
+    map-side like ``build_baskets``.
     """
-    period = F.lower(strip_outer("period_day"))
-    period = F.when(period != F.lit(""), period)
-    kept = kept_lines(lines).select("transaction_id", "item", "line_no", period.alias("period"))
+    label = F.lower(strip_outer(label_column))
+    label = F.when(label != F.lit(""), label)
+    kept = kept_lines(lines).select("transaction_id", "item", "line_no", label.alias("_label"))
     return kept.groupBy("transaction_id").agg(
         F.array_sort(F.collect_set("item")).alias("items"),
-        F.min_by("period", F.when(F.col("period").isNotNull(), F.col("line_no"))).alias("period"),
+        F.min_by("_label", F.when(F.col("_label").isNotNull(), F.col("line_no"))).alias(name),
     )
 
 
+def receipts_with_period(lines: DataFrame) -> DataFrame:
+    """Receipts with the time of day they were rung up: ``transaction_id, items, period``."""
+    return receipts_with_label(lines, "period_day", "period")
+
+
+def popularity_by_label(receipts: DataFrame, label: str) -> DataFrame:
+    """Items ranked by the receipts holding them, separately for each label value.
+
+    Returns ``{label}, rank, item, basket_count, share``; share is the part of
+    that label's receipts holding the item.  Receipts without a label are
+    left out.  Counting combines map-side; the ranking window holds one row per
+    (label, item), so its size follows the vocabulary, not the receipts.
+    """
+    labelled = receipts.where(F.col(label).isNotNull())
+    totals = labelled.groupBy(label).agg(F.count(F.lit(1)).alias("_receipts"))
+    counts = (labelled.select(label, F.explode("items").alias("item"))
+              .groupBy(label, "item").agg(F.count(F.lit(1)).alias("basket_count")))
+    w = Window.partitionBy(label).orderBy(F.desc("basket_count"), F.asc("item"))
+    # One row per label value; adaptive execution broadcasts it once its size is known.
+    ranked = counts.join(totals, label).withColumn("rank", F.row_number().over(w).cast("int"))
+    return ranked.select(label, "rank", "item", "basket_count",
+                         (F.col("basket_count") / F.col("_receipts")).alias("share"))
+
+
 def canonical_baskets(baskets: DataFrame, id_column: str = "basket_id",
                       items_column: str = "items") -> DataFrame:
     """Clean a stored basket table: one row per id, items canonical.
@@ -111,8 +135,6 @@ def top_popular_items(baskets: DataFrame, n: int = 30, items_column: str = "item
 
 
 def _single_order():
-    from pyspark.sql import Window
-
     # Only used on frames already cut to a handful of rows.
     return Window.orderBy(F.desc("basket_count"), F.asc("item"))
 
