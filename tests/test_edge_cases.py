@@ -24,6 +24,7 @@ def test_strip_keeps_case_and_inner_spaces(spark):
 
 
 def test_baskets_from_lines(spark):
+    # Made-up till lines with padded, blank, missing and repeated entries.
     lines = spark.createDataFrame([
         (1, 10, "Tea", None, None, None), (2, 10, "Tea\t", None, None, None), (3, 10, "tea", None, None, None),
         (4, None, "Cake", None, None, None), (5, 11, " ", None, None, None), (6, 11, None, None, None, None),
@@ -52,6 +53,7 @@ def test_collection_literals(spark):
 
 
 def test_rule_sides_drop_unreadable_rows(spark):
+    # Made-up saved rules, some deliberately unreadable.
     raw = spark.createDataFrame(
         [("('A',)", "{'B'}", *[0.5] * 12), ("garbage", "('B',)", *[0.5] * 12), ("'A'", "()", *[0.5] * 12),
          ("[' A ', 'C']", "'B'", *[0.5] * 12)],

@@ -1,4 +1,4 @@
-"""Hand-checkable baskets: mining, rules, recommenders and evaluation.
+"""Hand-checkable, made-up baskets: mining, rules, recommenders and evaluation.
 
 Eleven baskets; with support 0.25 and confidence 0.5 the first eight train.
 Every expected number below was worked out by hand.
