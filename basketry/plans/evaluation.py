@@ -42,16 +42,18 @@ def prepare_evaluation(baskets: DataFrame, train_fraction: float = 0.8, min_supp
                        min_confidence: float = 0.2, single_antecedent: bool = False, cap: int = 50,
                        pool_size: int = 30) -> EvaluationSetup:
     """Split, mine the training part, build the popularity pool and the test cases."""
+    # Only the cleaned baskets are cached.  The split and the cases are cheap filters and explodes over
+    # them, and reading them straight from that cache keeps its basket-id partitioning visible, so the
+    # per-case aggregations downstream need no shuffle.
     baskets = keep(baskets)
     train, test = split_parts(baskets, train_fraction)
-    train, test = keep(train), keep(test)
     n_train = train.count()
     itemsets = frequent_itemsets(train, min_support, n_baskets=n_train)
     mined = rule_metrics(association_rules(itemsets, min_confidence, one_item_consequents=True))
     rules = keep(recommendation_rules(mined, single_antecedent))
     capped = keep(top_rules_per_antecedent(rules, cap).drop("rank"))
     pool = keep(popular_pool(train, pool_size))
-    cases = keep(leave_one_out(test))
+    cases = leave_one_out(test)
     return EvaluationSetup(train, test, cases, rules, capped, pool, n_train)
 
 
