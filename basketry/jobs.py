@@ -454,8 +454,8 @@ def _profile(spark, data_dir):
 
 
 def _train_cases(setup):
-    """Leave-one-out cases of the training baskets, cached."""
-    return keep(B.leave_one_out(setup.train))
+    """Leave-one-out cases of the training baskets, read straight from the cached baskets."""
+    return B.leave_one_out(setup.train)
 
 
 def candidate_items(spark, data_dir):

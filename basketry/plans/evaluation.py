@@ -96,7 +96,7 @@ def fit_ranker(setup: EvaluationSetup, profile: DataFrame | None, num_neg: int =
 
     Returns (model, examples, train vocabulary).
     """
-    train_cases = keep(leave_one_out(setup.train))
+    train_cases = leave_one_out(setup.train)
     vocab = keep(vocabulary(setup.train))
     examples = keep(training_examples(train_cases, setup.rules, vocab, profile, num_neg, seed))
     return train_ranker(examples, seed, max_iter), examples, vocab
