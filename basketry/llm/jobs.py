@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm import quality
+from basketry.llm import near_dup, quality
 from basketry.llm.common import table
 
 
@@ -16,3 +16,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = quality.classify(docs, model, host=F.col("source"), path=F.col("lang"))
     return judged.select(F.col("doc.doc_id").alias("doc_id"), F.col("accepted").alias("kept"),
                          "probability", "evidence", "prior")
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the smallest id of its class of exact and near copies."""
+    return near_dup.near_duplicate_classes(table(spark, data_dir, "documents"))
