@@ -23,7 +23,7 @@ TOKEN = r"\p{L}+|[^\p{L}\s]+"
 
 
 def fit_evidence(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000,
-                 features: int = 1 << 17, l1: float = 0.0002) -> PipelineModel:
+                 features: int = 1 << 16, l1: float = 0.0002) -> PipelineModel:
     """Fit the document classifier on at most ``max_labelled`` labelled rows.
 
     A document is good if its ``quality`` is 1 and it is not ``toxic``.  The rows
