@@ -35,3 +35,12 @@ def whole_row(df: DataFrame, name: str = "_row") -> Column:
 def sized(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """A materialised narrow frame, broadcast only if it is counted to hold at most ``max_rows`` rows."""
     return F.broadcast(df) if df.count() <= max_rows else df
+
+
+def shingle_hashes(tokens: Column, size: int = 5) -> Column:
+    """One hash per run of ``size`` tokens, by position; a shorter, non-empty array is a single run."""
+    def runs(t: Column) -> Column:
+        last = F.greatest(F.size(t) - size, F.lit(0))
+        return F.when(F.size(t) == 0, F.array().cast("array<bigint>")).otherwise(
+            F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(*[F.get(t, i + j) for j in range(size)])))
+    return let(tokens, runs)
