@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm import near_dup, quality
+from basketry.llm import decontaminate, mixing, near_dup, quality
 from basketry.llm.common import table
 
 
@@ -21,3 +21,15 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the smallest id of its class of exact and near copies."""
     return near_dup.near_duplicate_classes(table(spark, data_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every benchmark item found inside a document, with where and how similar."""
+    return decontaminate.find_leaks(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its source's target and the words the mix takes from it."""
+    assigned = mixing.assign(table(spark, data_dir, "documents"))
+    return assigned.select(F.col("doc.doc_id").alias("doc_id"), "size", "source_size", "target",
+                           (F.col("size") * F.size("shards")).alias("taken"), "shards")
