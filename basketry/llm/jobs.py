@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm import decontaminate, mixing, near_dup, quality
+from basketry.llm import decontaminate, mixing, near_dup, quality, token_ids
 from basketry.llm.common import table
+from basketry.session import scratch_path
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,3 +36,21 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     assigned = mixing.assign(table(spark, data_dir, "documents"))
     return assigned.select(F.col("doc.doc_id").alias("doc_id"), "size", "source_size", "target",
                            (F.col("size") * F.size("shards")).alias("taken"), "shards")
+
+
+def token_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every document's token ids as binary files; where each starts, its length and checksum."""
+    return encoded(spark, table(spark, data_dir, "documents"), out_dir)
+
+
+def encoded(spark: SparkSession, docs: DataFrame, out_dir: str | None = None,
+            tokenizer: str = "word_bpe_49k.json") -> DataFrame:
+    """What :func:`token_files` returns, for any documents.
+
+    ``tokenizer`` names a file in the folder of the environment variable
+    TOKENIZER_DIR, or is a whole path.
+    """
+    out_dir = out_dir or scratch_path(spark, "token-ids")
+    index = token_ids.write_ids(docs, os.path.join(os.environ.get("TOKENIZER_DIR", ""), tokenizer), out_dir)
+    return token_ids.read_ids(index, out_dir).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
