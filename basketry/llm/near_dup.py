@@ -13,8 +13,8 @@ unrepeated shingles is the plain Jaccard similarity, reaches a threshold.
 3. In every bucket each text is paired with one centre, the text with the most
    company over all its buckets.  Verified pairs are joined into classes.
 4. Only texts that are not in their centre's class are then compared with the
-   rest of the bucket, so groups of thousands of copies never meet pair by pair
-   and no link between buckets' members is missed.
+   rest of the bucket, by sketch first, so groups of thousands of copies never
+   meet pair by pair, and texts that only resemble a less central copy are found.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketry.llm.common import sized, words
+from basketry.llm.common import let, sized, words
 from basketry.llm.components import connected_components
 from basketry.session import freeze
 
@@ -34,8 +34,9 @@ SHINGLE = 5
 BANDS, ROWS = 25, 5  # similarity 0.8 shares a bucket with probability 0.99995, 0.2 with 0.008
 REGISTERS = 128
 WORDS_AT_ONCE = 1 << 18
-# Of 128 two-bit register marks, texts of similarity 0.8 differ in 19 on average; 36 is four deviations more.
-MOST_MARKS_APART = 36
+# Of 128 two-bit register marks, texts of similarity 0.8 differ in 19 on average, with a deviation of 4.
+LIKELY_MARKS_APART, MOST_MARKS_APART = 24, 36
+RUN = 256
 
 
 def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -79,33 +80,43 @@ def _word_hashes() -> Column:
 
 
 def _buckets(firsts: DataFrame) -> DataFrame:
-    """(bucket, id, centre) for every text in a bucket that holds more than one."""
+    """(bucket, n, id, centre) for every text in a bucket that holds more than one."""
     rows = firsts.select("id", F.explode("bands").alias("bucket"))
     shared = freeze(rows.join(rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "bucket"))
     company = shared.groupBy("id").agg(F.sum("n").alias("company"))
     centres = (shared.join(company, "id").groupBy("bucket")
                .agg(F.max_by("id", F.struct("company", -F.col("id"))).alias("centre")))
-    return freeze(shared.select("bucket", "id").join(centres, "bucket"))
+    return freeze(shared.select("bucket", "n", "id").join(centres, "bucket"))
 
 
 def _strays(buckets: DataFrame, firsts: DataFrame, labels: DataFrame) -> DataFrame:
-    """Pairs still to verify: texts outside their centre's class, with all of the bucket outside their own."""
+    """Pairs still to verify: texts outside their centre's class, with what their buckets hold outside their own.
+
+    The bucket's texts are packed into runs, and each stray's sketch is compared
+    with a whole run at once, so that only likely pairs ever become rows: all
+    that look similar enough, and the closest of the run if it may be.
+    """
     label = lambda key, name: labels.select(F.col("id").alias(key), F.col("component").alias(name))
     named = (buckets.join(label("id", "c"), "id", "left").join(label("centre", "cc"), "centre", "left")
-             .select("bucket", "id", "centre", F.coalesce("c", "id").alias("class"),
+             .select("bucket", "n", "id", F.coalesce("c", "id").alias("class"),
                      F.coalesce("cc", "centre").alias("centre_class")))
-    open_buckets = named.where("class <> centre_class").select("bucket").distinct()
+    stray = F.col("class") != F.col("centre_class")
+    open_buckets = named.where(stray).select("bucket").distinct()
     named = freeze(named.join(open_buckets, "bucket").join(firsts.select("id", "marks"), "id"))
-    stray = named.where("class <> centre_class").select(
-        "bucket", F.col("id").alias("a"), F.col("class").alias("class_a"), F.col("marks").alias("marks_a"))
-    other = named.select("bucket", F.col("id").alias("b"), "centre", F.col("class").alias("class_b"),
-                         F.col("marks").alias("marks_b"), (F.col("class") != F.col("centre_class")).alias("also_stray"))
-    apart = sum((F.bit_count(_either_bit(F.col("marks_a")[i].bitwiseXOR(F.col("marks_b")[i]))) for i in range(4)),
-                F.lit(0))
-    return (stray.join(other, "bucket")
-            .where((F.col("class_a") != F.col("class_b")) & (F.col("b") != F.col("centre"))
-                   & (~F.col("also_stray") | (F.col("a") < F.col("b"))) & (apart <= MOST_MARKS_APART))
-            .select("a", "b").distinct())
+    run = F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / RUN))
+    runs = named.groupBy("bucket", run.alias("run")).agg(F.collect_list(F.struct("id", "class", "marks")).alias("run_of"))
+    others = F.filter("run_of", lambda x: x["class"] != F.col("class"))
+    apart = F.transform(others, lambda x: F.struct(_apart(F.col("marks"), x["marks"]).alias("apart"), x["id"].alias("id")))
+    closest = lambda found: F.least(F.lit(MOST_MARKS_APART),
+                                    F.greatest(F.lit(LIKELY_MARKS_APART), F.array_min(found)["apart"]))
+    near = let(apart, lambda found: let(closest(found), lambda most: F.filter(found, lambda x: x["apart"] <= most)))
+    return (named.where(stray).join(runs, "bucket").select(F.col("id").alias("a"), F.explode(near).alias("b"))
+            .select(F.least("a", "b.id").alias("a"), F.greatest("a", "b.id").alias("b")).distinct())
+
+
+def _apart(a: Column, b: Column) -> Column:
+    """How many of 128 two-bit marks differ."""
+    return sum((F.bit_count(_either_bit(a[i].bitwiseXOR(b[i]))) for i in range(4)), F.lit(0))
 
 
 def _either_bit(x: Column) -> Column:
@@ -118,31 +129,47 @@ def _verified(docs: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
     pairs = freeze(pairs)
     ids = freeze(pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "doc_id"))
     bags = (docs.where("doc_id is not null").join(sized(ids), "doc_id", "leftsemi")
-            .select("doc_id", _word_hashes().alias("words")).dropDuplicates(["doc_id"]))
-    both = (pairs.join(bags.select(F.col("doc_id").alias("b"), F.col("words").alias("words_b")), "b")
-            .join(bags.select(F.col("doc_id").alias("a"), F.col("words").alias("words_a")), "a"))
+            .select("doc_id", _word_hashes().alias("words")).dropDuplicates(["doc_id"])
+            .mapInArrow(_bags, "id long, shingles array<long>, counts array<int>"))
+    side = lambda end: bags.select(F.col("id").alias(end), F.struct("shingles", "counts").alias(f"bag_{end}"))
+    both = pairs.join(side("b"), "b").join(side("a"), "a").select(
+        "a", "b", "bag_a.shingles", "bag_a.counts", F.col("bag_b.shingles").alias("shingles_b"),
+        F.col("bag_b.counts").alias("counts_b"))
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            left, right = batch.column("words_a"), batch.column("words_b")
-            hit = [similarity(shingles(left[i].values.to_numpy()), shingles(right[i].values.to_numpy())) >= threshold
-                   for i in range(batch.num_rows)]
+            columns = [_rows(batch.column(i)) for i in range(2, 6)]
+            hit = [similarity(*bags) >= threshold for bags in zip(*columns, strict=True)]
             yield batch.select(["a", "b"]).filter(pa.array(hit, pa.bool_()))
 
-    return freeze(both.select("a", "b", "words_a", "words_b").mapInArrow(check, "a long, b long"))
+    return freeze(both.mapInArrow(check, "a long, b long"))
 
 
-def shingles(word_hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct shingles of one text, as hashes in ascending order, and their counts."""
-    return np.unique(_shingled(word_hashes.view(np.uint64), np.array([len(word_hashes)]))[0], return_counts=True)
+def _rows(lists: pa.ListArray) -> list[np.ndarray]:
+    offsets, flat = lists.offsets.to_numpy(), lists.values.to_numpy()
+    return [flat[i:j] for i, j in zip(offsets[:-1], offsets[1:], strict=True)]
 
 
-def similarity(x: tuple[np.ndarray, np.ndarray], y: tuple[np.ndarray, np.ndarray]) -> float:
-    """Exact probability Jaccard similarity of two weighted shingle sets."""
-    every = np.union1d(x[0], y[0])
+def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's distinct shingles in order, with their counts if any occurs twice."""
+    for batch in batches:
+        found = [np.unique(_shingled(w.view(np.uint64), np.array([len(w)]))[0].view(np.int64), return_counts=True)
+                 for w in _rows(batch.column(1))]
+        counts = [c if len(c) and c.max() > 1 else c[:0] for _, c in found]
+        yield pa.record_batch([batch.column(0), pa.array([s for s, _ in found], pa.list_(pa.int64())),
+                               pa.array(counts, pa.list_(pa.int32()))], ["id", "shingles", "counts"])
+
+
+def similarity(x: np.ndarray, x_counts: np.ndarray, y: np.ndarray, y_counts: np.ndarray) -> float:
+    """Exact probability Jaccard similarity of two bags: distinct shingles in order, and counts (none: all one)."""
+    if not len(x_counts) and not len(y_counts):
+        at = np.searchsorted(x, y)
+        shared = int((x[np.minimum(at, len(x) - 1)] == y).sum())
+        return shared / (len(x) + len(y) - shared)
+    every = np.union1d(x, y)
     a, b = np.zeros(len(every)), np.zeros(len(every))
-    a[np.searchsorted(every, x[0])] = x[1]
-    b[np.searchsorted(every, y[0])] = y[1]
+    a[np.searchsorted(every, x)] = x_counts if len(x_counts) else 1
+    b[np.searchsorted(every, y)] = y_counts if len(y_counts) else 1
     shared = (a > 0) & (b > 0)
     with np.errstate(divide="ignore"):
         ratio = a / b
