@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm import decontaminate, mixing, near_dup, quality, token_ids
+from basketry.llm import decontaminate, likelihood_filter, mixing, near_dup, quality, token_ids
 from basketry.llm.common import table
 from basketry.session import scratch_path
 
@@ -54,3 +54,11 @@ def encoded(spark: SparkSession, docs: DataFrame, out_dir: str | None = None,
     index = token_ids.write_ids(docs, os.path.join(os.environ.get("TOKENIZER_DIR", ""), tokenizer), out_dir)
     return token_ids.read_ids(index, out_dir).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its text figures, its likeness to trusted documents and whether it is kept."""
+    trusted = table(spark, data_dir, "labels").where("quality = 1 and coalesce(toxic, 0) = 0")
+    judged = likelihood_filter.judge(table(spark, data_dir, "documents"), trusted)
+    return judged.select(F.col("doc.doc_id").alias("doc_id"), "n_words", "word_chars", "n_symbols", "n_dup_lines",
+                         "n_repeat_words", "base_failed", "kept", "ratio")
