@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm import decontaminate, likelihood_filter, mixing, near_dup, quality, token_ids
+from basketry.llm import decontaminate, likelihood_filter, mixing, near_dup, quality, surrogates, token_ids
 from basketry.llm.common import table
 from basketry.session import scratch_path
 
@@ -62,3 +62,9 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = likelihood_filter.judge(table(spark, data_dir, "documents"), trusted)
     return judged.select(F.col("doc.doc_id").alias("doc_id"), "n_words", "word_chars", "n_symbols", "n_dup_lines",
                          "n_repeat_words", "base_failed", "kept", "ratio")
+
+
+def private_texts(spark: SparkSession, data_dir: str, key: str = "basketry") -> DataFrame:
+    """Every document's text with personal data replaced by surrogates; keep ``key`` secret in real use."""
+    replaced = surrogates.replace_entities(table(spark, data_dir, "documents"), key)
+    return replaced.select(F.col("doc.doc_id").alias("doc_id"), "text", "n_entities")
