@@ -34,69 +34,73 @@ class Frequencies:
 
 
 class _Mixer:
-    """Predictions and their weights for a row of blocks; ids are ranks in the frequency table."""
+    """Predictions and their weights for a row of blocks; ids are ranks in the frequency table.
+
+    A context's entry is the id that followed it last, times four, plus how
+    often in a row (up to three) that id had been right.
+    """
 
     def __init__(self, freq: Frequencies, blocks: int):
-        self.freq, self.row = freq, np.arange(blocks) << SLOT_BITS
-        self.next = np.zeros((2, blocks << SLOT_BITS), np.int32)
-        self.streak = np.zeros((2, blocks << SLOT_BITS), np.int8)
-        self.trust = np.full((2, 4 * blocks), 8 << 8, np.int32)
-        self.lane = np.arange(blocks) * 4
-        self.last = self.before = np.zeros(blocks, np.int64)
+        self.bits = freq.bits
+        self.start, self.size, self.at = (x.astype(np.int32) for x in (freq.start, freq.size, freq.at))
+        self.row = np.arange(blocks, dtype=np.int32) << SLOT_BITS
+        self.seen = [np.zeros(blocks << SLOT_BITS, np.int32) for _ in range(2)]
+        self.lane = np.arange(blocks, dtype=np.int32) * 4
+        self.trust = [np.full(4 * blocks, 8 << 8, np.int32) for _ in range(2)]
+        self.last = self.before = np.zeros(blocks, np.uint32)
 
     def predict(self, n: int) -> None:
         """Look up what orders 1 and 2 expect in the first ``n`` blocks."""
-        mask = (1 << SLOT_BITS) - 1
-        one = (self.last * 0x9E3779B1 >> 7) & mask
-        two = ((self.last * 0x85EBCA6B + self.before * 0xC2B2AE35) >> 9) & mask
-        self.slot = self.row[:n] + one[:n], self.row[:n] + two[:n]
-        self.guess = [self.next[k][self.slot[k]] for k in (0, 1)]
-        self.state = [self.lane[:n] + self.streak[k][self.slot[k]] for k in (0, 1)]
-        self.weight = [(self.trust[k][self.state[k]] >> 8).astype(np.int64) for k in (0, 1)]
+        last, before = self.last[:n] * np.uint32(0x9E3779B1), self.before[:n] * np.uint32(0x85EBCA6B)
+        keep = np.uint32(32 - SLOT_BITS)
+        self.slot = [self.row[:n] + (h >> keep).view(np.int32) for h in (last, last ^ (before >> np.uint32(5)) ^ before)]
+        entry = [seen.take(slot) for seen, slot in zip(self.seen, self.slot, strict=True)]
+        self.guess = [e >> 2 for e in entry]
+        self.streak = [e & 3 for e in entry]
+        self.state = [self.lane[:n] + s for s in self.streak]
+        self.trusted = [trust.take(state) for trust, state in zip(self.trust, self.state, strict=True)]
+        self.weight = [t >> 8 for t in self.trusted]
         self.rest = (1 << WEIGHT_BITS) - self.weight[0] - self.weight[1]
 
     def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where each id starts in the mixed distribution, and how wide it is."""
-        start, size = self.rest * self.freq.start[ids], self.rest * self.freq.size[ids]
+        start, size = self.rest * self.start.take(ids), self.rest * self.size.take(ids)
         for guess, weight in zip(self.guess, self.weight, strict=True):
-            start += (weight * (guess < ids)) << self.freq.bits
-            size += (weight * (guess == ids)) << self.freq.bits
+            wide = weight << self.bits
+            start += wide * (guess < ids)
+            size += wide * (guess == ids)
         return start, size
 
     def find(self, value: np.ndarray) -> np.ndarray:
-        """The id whose interval holds each value."""
-        a, b = self.guess
-        swap = a > b
-        first, second = np.minimum(a, b), np.maximum(a, b)
-        wide = [w << self.freq.bits for w in self.weight]
-        first_wide = np.where(swap, wide[1], wide[0])
-        second_wide = np.where(swap, wide[0], wide[1])
-        one = self.rest * self.freq.start[first]
-        two = self.rest * self.freq.start[second] + first_wide
-        one_end = one + self.rest * self.freq.size[first] + first_wide
-        two_end = two + self.rest * self.freq.size[second] + second_wide
-        plain = value - np.where(value >= one_end, first_wide, 0) - np.where(value >= two_end, second_wide, 0)
-        found = self.freq.at[np.minimum(plain // self.rest, len(self.freq.at) - 1)]
-        found = np.where((value >= two) & (value < two_end), second, found)
-        same = first == second
-        one_end = np.where(same, two_end, one_end)
-        return np.where((value >= one) & (value < one_end), first, found)
+        """The id whose interval holds each value.
+
+        Taking the part of each prediction that lies below a value away from it
+        leaves its place in the frequency table.
+        """
+        place, exact = value, []
+        for k in (0, 1):
+            guess, other = self.guess[k], self.guess[1 - k]
+            start, size = self.start.take(guess), self.size.take(guess)
+            wide = self.weight[k] << self.bits
+            low = self.rest * start + (self.weight[1 - k] << self.bits) * (other < guess)
+            high = low + self.rest * size + wide + (self.weight[1 - k] << self.bits) * (other == guess)
+            place = place - wide * (value >= high)
+            exact.append((value >= low) & (value < high))
+        found = self.at.take(place // self.rest, mode="clip")
+        return np.where(exact[0], self.guess[0], np.where(exact[1], self.guess[1], found))
 
     def learn(self, ids: np.ndarray) -> None:
-        n = len(ids)
         for k in (0, 1):
             right = self.guess[k] == ids
-            old = self.trust[k][self.state[k]]
-            self.trust[k][self.state[k]] = old + ((np.where(right, 120 << 8, 1 << 8) - old) >> 4)
-            self.streak[k][self.slot[k]] = np.where(right, np.minimum(self.state[k] - self.lane[:n] + 1, 3), 0)
-            self.next[k][self.slot[k]] = ids
-        self.before, self.last = self.last[:n], ids
+            self.trust[k][self.state[k]] = self.trusted[k] + (((1 << 8) + right * (119 << 8) - self.trusted[k]) >> 4)
+            self.seen[k][self.slot[k]] = (ids << 2) + right * np.minimum(self.streak[k] + 1, 3)
+        self.before, self.last = self.last, ids.view(np.uint32)
 
 
 def encode(ids: np.ndarray, freq: Frequencies, block: int) -> list[bytes]:
     """One code per ``block`` ids (the last may hold fewer); ``ids`` are ranks in ``freq``."""
     count = -(-len(ids) // block)
-    grid = np.zeros((block, count), np.int64)
+    grid = np.zeros((block, count), np.int32)
     grid.T.flat[: len(ids)] = ids
     low, width = np.zeros(count, np.uint64), np.full(count, 0xFFFFFFFFFFFFFFFF, np.uint64)
     out, used = np.zeros((count, block + 4), np.uint32), np.zeros(count, np.int64)
@@ -141,14 +145,14 @@ def decode(codes: list[bytes], length: int, freq: Frequencies, block: int) -> np
         read[i, : len(code) // 4] = np.frombuffer(code, np.uint32)
     code, used = (read[:, 0] << U32) | read[:, 1], np.full(count, 2)
     low, width = np.zeros(count, np.uint64), np.full(count, 0xFFFFFFFFFFFFFFFF, np.uint64)
-    grid = np.zeros((block, count), np.int64)
+    grid = np.zeros((block, count), np.int32)
     mixer, total = _Mixer(freq, count), np.uint64(freq.bits + WEIGHT_BITS)
     most = np.uint64((1 << int(total)) - 1)
     for step in range(min(block, length)):
         n = count if step < length - (count - 1) * block else count - 1
         mixer.predict(n)
         unit = width[:n] >> total
-        ids = mixer.find(np.minimum((code[:n] - low[:n]) // unit, most).astype(np.int64))
+        ids = mixer.find(np.minimum((code[:n] - low[:n]) // unit, most).astype(np.int32))
         grid[step, :n] = ids
         start, size = mixer.interval(ids)
         low[:n] += unit * start.astype(np.uint64)

@@ -12,6 +12,7 @@ import os
 import struct
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,7 @@ from basketry.session import freeze
 
 SEGMENT = 1 << 22  # ids after which a segment is closed; bounds what a task holds
 BLOCK = 4096
+MOST_WORDS = 500_000  # distinct words that a task remembers
 
 
 def write_ids(docs: DataFrame, tokenizer_file: str, out_dir: str, end_id: int = 1) -> DataFrame:
@@ -93,12 +95,12 @@ def _segments(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int) ->
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
     from tokenizers import Tokenizer
 
-    encoder = Tokenizer.from_str(tokenizer)
+    known = _Words(Tokenizer.from_str(tokenizer), end_id)
     doc_ids, lengths, ids, held = [], [], [], 0
     for batch in batches:
-        for i in range(0, batch.num_rows, 1000):
-            part = batch.slice(i, 1000)
-            got, n = _encoded(encoder, part.column("text"), end_id)
+        for i in range(0, batch.num_rows, 2000):
+            part = batch.slice(i, 2000)
+            got, n = _encoded(known, part.column("text"))
             doc_ids.append(part.column("doc_id"))
             lengths.append(n)
             ids.append(got)
@@ -115,29 +117,50 @@ def _joined(doc_ids: list, lengths: list, ids: list) -> tuple[pa.RecordBatch, np
     return table, np.concatenate(ids)
 
 
-def _encoded(encoder, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+class _Words:
+    """The ids of every distinct word met so far, one after another; entry 0 is the end of a text."""
+
+    def __init__(self, encoder, end_id: int):
+        self.encoder, self.end = encoder, np.array([end_id])
+        self.forget()
+
+    def forget(self) -> None:
+        self.number: dict[str, int] = {}
+        self.pool, self.size = self.end, np.ones(1, np.int64)
+
+    def look_up(self, words: list[str]) -> np.ndarray:
+        if len(self.number) > MOST_WORDS:
+            self.forget()
+        new = [w for w in words if w not in self.number]
+        codes = [e.ids for e in self.encoder.encode_batch_fast(new, add_special_tokens=False)]
+        self.number.update(zip(new, range(len(self.size), len(self.size) + len(new)), strict=True))
+        sizes = np.fromiter(map(len, codes), np.int64, len(codes))
+        self.size = np.concatenate([self.size, sizes])
+        self.pool = np.concatenate([self.pool, np.fromiter(chain.from_iterable(codes), np.int64, sizes.sum())])
+        return np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
+
+
+def _encoded(known: _Words, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The ids of some texts, one after another, and how many each has.
 
     No token crosses white space, so each distinct word is encoded once.
     """
     split = pc.ascii_split_whitespace(texts)
     words = split.flatten().dictionary_encode()
-    codes = [e.ids for e in encoder.encode_batch_fast(words.dictionary.to_pylist(), add_special_tokens=False)]
-    codes.append([end_id])
-    size = np.fromiter(map(len, codes), np.int64, len(codes))
-    pool = np.fromiter((i for code in codes for i in code), np.int64, size.sum())
-
+    numbers = known.look_up(words.dictionary.to_pylist())
     ends = np.diff(split.offsets.to_numpy()).cumsum()
-    word = np.insert(words.indices.to_numpy().astype(np.int64), ends, len(codes) - 1)
-    n = size[word]
-    first = (np.cumsum(size) - size)[word]
-    ids = pool[np.repeat(first - (np.cumsum(n) - n), n) + np.arange(n.sum())]
-    upto = np.cumsum(n)[ends + np.arange(len(ends))]
-    return ids, np.diff(upto, prepend=0)
+    word = np.insert(numbers[words.indices.to_numpy()], ends, 0)
+    n = known.size[word]
+    stops = np.cumsum(n)
+    first = (np.cumsum(known.size) - known.size)[word]
+    ids = known.pool[np.repeat(first - (stops - n), n) + np.arange(stops[-1])]
+    return ids, np.diff(stops[ends + np.arange(len(ends))], prepend=0)
 
 
 def _pack(docs_part: pa.RecordBatch, ids: np.ndarray) -> bytes:
-    symbols, ranks, counts = np.unique(ids, return_inverse=True, return_counts=True)
+    counts = np.bincount(ids)
+    symbols = np.flatnonzero(counts)
+    ranks, counts = np.searchsorted(symbols, np.arange(len(counts)))[ids], counts[symbols]
     codes = encode(ranks, Frequencies(symbols, counts), BLOCK)
     sums = [zlib.crc32(ids[i: i + BLOCK].astype("<u4")) for i in range(0, len(ids), BLOCK)]
     sink = pa.BufferOutputStream()
