@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm import decontaminate, likelihood_filter, mixing, near_dup, quality, surrogates, token_ids
+from basketry.llm import decontaminate, likelihood_filter, mixing, near_dup, quality, surrogates, token_ids, warc
 from basketry.llm.common import table
 from basketry.session import scratch_path
 
@@ -68,3 +68,11 @@ def private_texts(spark: SparkSession, data_dir: str, key: str = "basketry") ->
     """Every document's text with personal data replaced by surrogates; keep ``key`` secret in real use."""
     replaced = surrogates.replace_entities(table(spark, data_dir, "documents"), key)
     return replaced.select(F.col("doc.doc_id").alias("doc_id"), "text", "n_entities")
+
+
+def page_archives(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Archive all web pages, normalise the archives, and list what they hold."""
+    out_dir = out_dir or scratch_path(spark, "pages")
+    warc.write_stream_archives(table(spark, data_dir, "pages"), f"{out_dir}/streams")
+    warc.normalise(spark, f"{out_dir}/streams", f"{out_dir}/archives")
+    return warc.read_pages(spark, f"{out_dir}/archives").drop("payload")
