@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm import decontaminate, likelihood_filter, mixing, near_dup, quality, surrogates, token_ids, warc
+from basketry.llm import decontaminate, language_model, likelihood_filter, mixing, near_dup, quality, surrogates, token_ids, warc
 from basketry.llm.common import table
 from basketry.session import scratch_path
 
@@ -76,3 +76,9 @@ def page_archives(spark: SparkSession, data_dir: str, out_dir: str | None = None
     warc.write_stream_archives(table(spark, data_dir, "pages"), f"{out_dir}/streams")
     warc.normalise(spark, f"{out_dir}/streams", f"{out_dir}/archives")
     return warc.read_pages(spark, f"{out_dir}/archives").drop("payload")
+
+
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log probability, learned from four of five documents, by a checksum of their id."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
+    return language_model.score_texts(table(spark, data_dir, "documents"), held_out)
