@@ -35,7 +35,7 @@ BANDS, ROWS = 25, 5  # similarity 0.8 shares a bucket with probability 0.99995,
 REGISTERS = 128
 WORDS_AT_ONCE = 1 << 18
 # Of 128 two-bit register marks, texts of similarity 0.8 differ in 19 on average, with a deviation of 4.
-LIKELY_MARKS_APART, MOST_MARKS_APART = 24, 36
+LIKELY_MARKS_APART, MOST_MARKS_APART = 20, 36
 RUN = 256
 
 
