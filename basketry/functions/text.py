@@ -1,7 +1,7 @@
 """Column expressions for item names and for collections saved as Python-style text.
 
 Everything here is a built-in Spark expression (regular expressions, ``transform``,
-``filter``), so it runs inside whole-stage code generation on the executors.
+``filter``), so no row passes through Python.
 """
 
 from __future__ import annotations
@@ -18,9 +18,10 @@ WHITESPACE_CHARS = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
-# One quoted name of a Python literal: single or double quotes, backslash escapes.
-QUOTED_NAME = r"""'(?:[^'\\]|\\[\s\S])*'|"(?:[^"\\]|\\[\s\S])*\""""
-_BODY = rf"\s*(?:(?:{QUOTED_NAME})\s*(?:,\s*(?:{QUOTED_NAME})\s*)*(?:,\s*)?)?"
+# One quoted name of a Python literal: single or double quotes, backslash escapes.  Nothing here is
+# ever given back once matched (possessive quantifiers), so names and lists of any length parse.
+QUOTED_NAME = r"""'[^'\\]*+(?:\\[\s\S][^'\\]*+)*+'|"[^"\\]*+(?:\\[\s\S][^"\\]*+)*+\""""
+_BODY = rf"\s*+(?:(?:{QUOTED_NAME})\s*+(?:,\s*+(?:{QUOTED_NAME})\s*+)*+(?:,\s*+)?)?"
 # A whole cell: one quoted name, or a tuple, list or set of them, or set().
 COLLECTION_LITERAL = (
     rf"\A\s*(?:(?:{QUOTED_NAME})|\({_BODY}\)|\[{_BODY}\]|\{{{_BODY}\}}|set\(\s*\))\s*\z"

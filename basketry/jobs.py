@@ -23,6 +23,7 @@ from basketry.operators import rules as RU
 from basketry.plans import evaluation as EV
 from basketry.plans import explain as EX
 from basketry.plans import mining as PM
+from basketry.plans import time_split as TS
 from basketry.session import keep, scratch_path
 from basketry.sources import readers as IO
 from basketry.sources import writers as W
@@ -420,6 +421,21 @@ def evaluate_rules_and_popularity(spark, data_dir, out_dir=None):
     return result
 
 
+def evaluate_on_time_split(spark, data_dir, out_dir=None):
+    """Rules and popularity learned from earlier receipts, tested on later ones; per-case results saved as CSV."""
+    receipts = TS.receipts_in_time_order(till_lines(spark, data_dir)).select("basket_id", "items")
+    setup = EV.prepare_evaluation(receipts)
+    result = EV.compare_rules_and_popularity(setup, K).drop("case_coverage")
+    base = out_dir or scratch_path(spark, "time-split")
+    W.write_evaluation(EV.case_scores(setup, K), result, f"{base}/cases", f"{base}/summary")
+    return result
+
+
+def evaluate_time_aware_popularity(spark, data_dir):
+    """Whether popularity by day type or time of day beats plain popularity on later receipts."""
+    return TS.compare_time_aware_popularity(till_lines(spark, data_dir), K)
+
+
 def evaluate_single_antecedent_rules(spark, data_dir):
     """As the rule and popularity summary, with rules restricted to one-item antecedents."""
     setup = _evaluation(spark, data_dir, single_antecedent=True)

@@ -7,12 +7,14 @@ as join and grouping keys.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.functions.text import clean_item_array, strip_outer
 from basketry.functions.timefmt import parse_day_first
-from basketry.operators.joins import fits_broadcast
+from basketry.operators.joins import sized_broadcast
 from basketry.operators.ordering import kth_smallest, with_global_index
 from basketry.session import keep
 
@@ -158,29 +160,15 @@ def vocabulary(baskets: DataFrame, items_column: str = "items") -> DataFrame:
 def encode_baskets(baskets: DataFrame, id_column: str = "basket_id", items_column: str = "items") -> DataFrame:
     """One-hot encode baskets: sorted vocabulary positions and the vocabulary size.
 
-    The vocabulary is numbered with an exact distributed ranking.  When it fits
-    the broadcast bound it travels as one item -> index map and every basket is
-    encoded in place, with no shuffle of the baskets; otherwise item rows are
-    joined to the vocabulary and re-collected per basket.  Baskets with no items
-    keep an empty ``indices`` list.
+    The vocabulary is numbered with an exact distributed ranking and joined to
+    the basket's items, so the time does not depend on how many items there are.
+    Baskets with no items keep an empty ``indices`` list.
     """
     vocab = keep(vocabulary(baskets, items_column))
     size = vocab.agg(F.count(F.lit(1)).cast("int").alias("vocab_size"))
-    if fits_broadcast(vocab):
-        lookup = vocab.agg(F.map_from_entries(F.collect_list(F.struct("item", "index"))).alias("_lookup"))
-        return (
-            baskets.crossJoin(F.broadcast(lookup.crossJoin(size)))
-            .select(
-                id_column,
-                F.array_sort(F.transform(items_column, lambda x: F.col("_lookup")[x])).alias("indices"),
-                "vocab_size",
-            )
-        )
-    exploded = baskets.select(id_column, F.explode_outer(items_column).alias("item"))
-    indexed = exploded.join(vocab, "item", "left")
-    encoded = indexed.groupBy(id_column).agg(
-        F.array_sort(F.filter(F.collect_list("index"), lambda x: x.isNotNull())).alias("indices")
-    )
+    indexed = (baskets.select(id_column, F.explode_outer(items_column).alias("item"))
+               .join(sized_broadcast(vocab), "item", "left"))
+    encoded = indexed.groupBy(id_column).agg(F.array_sort(F.collect_list("index")).alias("indices"))
     return encoded.crossJoin(F.broadcast(size)).select(id_column, "indices", "vocab_size")
 
 
@@ -214,16 +202,18 @@ def item_time_profile(lines: DataFrame) -> DataFrame:
     return last.select("item", "last.period_day", "last.weekday_weekend")
 
 
-def leave_one_out(baskets: DataFrame, id_column: str = "basket_id", items_column: str = "items") -> DataFrame:
+def leave_one_out(baskets: DataFrame, id_column: str = "basket_id", items_column: str = "items",
+                  extra: Sequence[str] = ()) -> DataFrame:
     """One case per item of each basket with at least two items.
 
-    ``held_out`` is the item and ``context`` the other items, still sorted.
+    ``held_out`` is the item and ``context`` the other items, still sorted;
+    ``extra`` names columns of the basket that each case keeps.
     """
     return (
         baskets.where(F.size(items_column) >= 2)
-        .select(id_column, F.col(items_column), F.explode(items_column).alias("held_out"))
+        .select(id_column, *extra, F.col(items_column), F.explode(items_column).alias("held_out"))
         .select(
-            id_column, "held_out",
+            id_column, *extra, "held_out",
             F.array_remove(items_column, F.col("held_out")).alias("context"),
         )
         .withColumn("context_size", F.size("context"))

@@ -8,15 +8,10 @@ from pyspark.sql import functions as F
 from basketry.session import BROADCAST_ROW_LIMIT
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """Count the frame (callers pass a cached or checkpointed one) against a bound."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
 def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """The frame with a broadcast hint if it holds at most ``max_rows`` rows.
 
-    Beyond the bound the frame is returned as is and the join shuffles; AQE's
+    It is counted first, so callers pass a cached or checkpointed one.  Beyond the bound the frame is returned as is and the join shuffles; AQE's
     skew handling then splits partitions of hot keys.
     """
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+    return F.broadcast(df) if df.count() <= max_rows else df

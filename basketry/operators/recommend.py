@@ -62,15 +62,16 @@ def recommend_by_rules(contexts: DataFrame, rules: DataFrame, keys: list[str], k
     return ranked.select(*keys, "rank", "item", "score")
 
 
-def popularity_candidates(contexts: DataFrame, pool: DataFrame, k: int = 10,
+def popularity_candidates(contexts: DataFrame, pool: DataFrame | None, k: int = 10,
                           context_column: str = "context") -> DataFrame:
     """Add ``recs``: the ordered popularity pool minus the context, cut to k.
 
     ``pool`` is the one-row frame of ``popular_pool``: a bounded broadcast, so
-    this is a narrow, shuffle-free operation on the contexts.
+    this is a narrow, shuffle-free operation on the contexts.  Without it, every
+    context brings a ``pool`` of its own.
     """
     ctx = F.col(context_column)
-    joined = contexts.crossJoin(F.broadcast(pool))
+    joined = contexts if pool is None else contexts.crossJoin(F.broadcast(pool))
     return joined.withColumn(
         "recs", F.slice(F.filter("pool", lambda x: ~F.array_contains(ctx, x)), 1, k)
     ).drop("pool")

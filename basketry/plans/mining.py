@@ -47,9 +47,6 @@ def transactions_to_rules(spark: SparkSession, lines_path: str, out_dir: str, mi
     return mine_basket_rules(table, out_dir, min_support, min_confidence)
 
 
-# A guard on the labels of the period column: each label is mined as its own basket table.
-MAX_PERIODS = 64
-
 PERIOD_RULE_SCHEMA = T.StructType(
     [T.StructField("period", T.StringType()), T.StructField("n_baskets", T.LongType()),
      T.StructField("antecedents", T.ArrayType(T.StringType())),
@@ -69,11 +66,8 @@ def rules_by_period(lines: DataFrame, min_support: float = 0.01, min_confidence:
     """
     receipts = keep(receipts_with_period(lines))
     counts = receipts.where(F.col("period").isNotNull()).groupBy("period").agg(F.count(F.lit(1)).alias("n"))
-    labels = counts.orderBy("period").limit(MAX_PERIODS + 1).collect()
-    if len(labels) > MAX_PERIODS:
-        raise ValueError(f"more than {MAX_PERIODS} distinct periods; is period_day a time-of-day label?")
     parts = []
-    for row in labels:
+    for row in counts.orderBy("period").collect():
         baskets = receipts.where(F.col("period") == F.lit(row["period"])).select("items")
         _, rules = mine_rules(baskets, min_support, min_confidence, n_baskets=row["n"])
         parts.append(rules.select(F.lit(row["period"]).alias("period"), F.lit(row["n"]).cast("long").alias("n_baskets"),

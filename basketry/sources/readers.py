@@ -5,8 +5,10 @@
 * basket texts: one row per basket with the list saved as Python-style text,
 * rule texts: saved association rules whose sides are Python-style text.
 
-Parquet is the default; ``fmt="csv"`` reads the same layout from CSV files with
-a header.  No reader infers a schema or evaluates cell text.
+Parquet is the default; ``fmt="csv"`` reads CSV files with a header, whose
+columns are found by name.  CSV files are read in pieces by many tasks, unless
+``multi_line`` says that cells may hold line breaks.  No reader infers types or
+evaluates cell text.
 """
 
 from __future__ import annotations
@@ -39,13 +41,37 @@ RULE_TEXT_SCHEMA = T.StructType(
 )
 
 
-def _load(spark: SparkSession, path: str, schema: T.StructType | None, fmt: str) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
+TILL_LINE_REQUIRED = ("transaction", "item")
+
+
+def _load(spark: SparkSession, path: str, schema: T.StructType, fmt: str, multi_line: bool = False,
+          required: tuple[str, ...] | None = None) -> DataFrame:
     if fmt == "csv":
-        return reader.option("header", True).option("escape", '"').option("multiLine", True).csv(path)
-    return reader.format(fmt).load(path)
+        return _load_csv(spark, path, schema, multi_line, required)
+    return spark.read.schema(schema).format(fmt).load(path)
+
+
+def _load_csv(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool,
+              required: tuple[str, ...] | None) -> DataFrame:
+    """CSV files as ``schema``, matched to their header without regard to case, order or blanks for underscores.
+
+    A missing column that is ``required`` (by default all) raises, any other is
+    null; so does a file whose header differs from the first one's.  Empty text
+    is null, and so is a number that cannot be read.
+    """
+    raw = (spark.read.option("header", True).option("enforceSchema", False).option("escape", '"')
+           .option("multiLine", multi_line).csv(path))
+    found = {name.strip().lower().replace(" ", "_"): name for name in raw.columns}
+    missing = [f.name for f in schema.fields if f.name not in found and (required is None or f.name in required)]
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(missing)}; its header is {raw.columns}")
+
+    def column(field: T.StructField) -> F.Column:
+        if field.name not in found:
+            return F.lit(None).cast(field.dataType)
+        return F.nullif(F.col(f"`{found[field.name]}`"), F.lit("")).try_cast(field.dataType)
+
+    return raw.select(*[column(f).alias(f.name) for f in schema.fields])
 
 
 def spread_thin(df: DataFrame, *by: str) -> DataFrame:
@@ -64,9 +90,12 @@ def spread_thin(df: DataFrame, *by: str) -> DataFrame:
     return df.repartition(cores, *by)
 
 
-def read_till_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Raw till lines with the fixed till-line schema, text left untouched."""
-    return _load(spark, path, TILL_LINE_SCHEMA, fmt)
+def read_till_lines(spark: SparkSession, path: str, fmt: str = "parquet", multi_line: bool = False) -> DataFrame:
+    """Raw till lines with the fixed till-line schema, text left untouched.
+
+    A CSV export needs the columns Transaction and Item; others may be missing.
+    """
+    return _load(spark, path, TILL_LINE_SCHEMA, fmt, multi_line, TILL_LINE_REQUIRED)
 
 
 def read_basket_texts(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -78,13 +107,13 @@ def read_basket_texts(spark: SparkSession, path: str, fmt: str = "parquet") -> D
     return spread_thin(_load(spark, path, BASKET_TEXT_SCHEMA, fmt), "transaction")
 
 
-def read_transactions(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def read_transactions(spark: SparkSession, path: str, fmt: str = "parquet", multi_line: bool = False) -> DataFrame:
     """Till lines typed for the jobs: the till time parsed day first, all else raw.
 
     One row per input row (repeats kept).  A bad or missing till time becomes a
     null timestamp and the row stays.
     """
-    return transactions_from_lines(read_till_lines(spark, path, fmt))
+    return transactions_from_lines(read_till_lines(spark, path, fmt, multi_line))
 
 
 def transactions_from_lines(lines: DataFrame) -> DataFrame:
@@ -166,14 +195,9 @@ def parse_rule_side(col: str) -> F.Column:
 def parse_rule_texts(raw: DataFrame) -> DataFrame:
     """Saved rules with both sides parsed; rows with an unreadable side dropped.
 
-    The twelve measures are copied unchanged; CSV headers written with spaces
-    (``antecedent support``) are renamed with underscores.
+    The twelve measures are copied unchanged.
     """
-    renamed = raw
-    for name in raw.columns:
-        if " " in name:
-            renamed = renamed.withColumnRenamed(name, name.replace(" ", "_"))
-    parsed = renamed.select(
+    parsed = raw.select(
         parse_rule_side("antecedents").alias("antecedents"),
         parse_rule_side("consequents").alias("consequents"),
         *[F.col(m).cast("double").alias(m) for m in MEASURE_COLUMNS],
@@ -183,8 +207,4 @@ def parse_rule_texts(raw: DataFrame) -> DataFrame:
 
 def read_rules(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
     """Saved association rules as arrays and twelve measures, one row per input row."""
-    schema = None if fmt == "csv" else RULE_TEXT_SCHEMA
-    raw = _load(spark, path, schema, fmt)
-    if fmt == "csv":
-        raw = raw.select(*[F.col(f"`{c}`").alias(c) for c in raw.columns])
-    return parse_rule_texts(raw)
+    return parse_rule_texts(_load(spark, path, RULE_TEXT_SCHEMA, fmt))
