@@ -110,8 +110,11 @@ def _strays(buckets: DataFrame, firsts: DataFrame, labels: DataFrame) -> DataFra
     closest = lambda found: F.least(F.lit(MOST_MARKS_APART),
                                     F.greatest(F.lit(LIKELY_MARKS_APART), F.array_min(found)["apart"]))
     near = let(apart, lambda found: let(closest(found), lambda most: F.filter(found, lambda x: x["apart"] <= most)))
-    return (named.where(stray).join(runs, "bucket").select(F.col("id").alias("a"), F.explode(near).alias("b"))
-            .select(F.least("a", "b.id").alias("a"), F.greatest("a", "b.id").alias("b")).distinct())
+    found = named.where(stray).join(runs, "bucket").select("id", F.transform(near, lambda x: x["id"]).alias("near"))
+    # The same pair turns up in several of a stray's 25 buckets, so each stray's finds are merged first.
+    found = found.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))
+    return (found.select(F.col("id").alias("a"), F.explode("near").alias("b"))
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
 def _apart(a: Column, b: Column) -> Column:
