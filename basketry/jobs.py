@@ -315,12 +315,16 @@ def match_rules(spark, data_dir):
         "basket_id", "antecedents", "consequent")
 
 
+def mined_recommendation_rules(spark, data_dir):
+    """The rules that recommendations fire, mined from the list baskets."""
+    _, mined = _mined(spark, data_dir, one_item_consequents=True)
+    return keep(RU.top_rules_per_antecedent(RU.recommendation_rules(mined), CAP))
+
+
 def recommend_by_rules(spark, data_dir):
     """Up to ten items per list basket, each scored by the best firing mined rule."""
-    baskets = list_baskets(spark, data_dir)
-    _, mined = M.mine_rules(baskets, MIN_SUPPORT, MIN_CONFIDENCE, one_item_consequents=True)
-    capped = RU.top_rules_per_antecedent(RU.recommendation_rules(mined), CAP)
-    return P.recommend_by_rules(_basket_contexts(baskets), keep(capped), ["basket_id"], K)
+    rules = mined_recommendation_rules(spark, data_dir)
+    return P.recommend_by_rules(_basket_contexts(list_baskets(spark, data_dir)), rules, ["basket_id"], K)
 
 
 def recommend_by_popularity(spark, data_dir):
