@@ -87,7 +87,8 @@ def read_ids(index: DataFrame, out_dir: str) -> DataFrame:
     inside = Window.partitionBy("file").orderBy("segment").rowsBetween(Window.unboundedPreceding, -1)
     placed = index.join(files, "file").select(
         *INDEX, (F.col("file_start") + F.coalesce(F.sum("n_ids").over(inside), F.lit(0))).alias("start"))
-    return placed.repartition("file", "segment").mapInArrow(read, "doc_id long, start long, ids binary")
+    segments = max(1, index.count())  # a number, or adaptive execution would read these few short rows in one task
+    return placed.repartitionByRange(segments, "file", "segment").mapInArrow(read, "doc_id long, start long, ids binary")
 
 
 def _segments(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
