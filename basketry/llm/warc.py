@@ -85,7 +85,8 @@ def normalise(spark: SparkSession, in_dir: str, out_dir: str) -> DataFrame:
             yield pa.record_batch([pa.array([name]), pa.array([count], pa.int64())], ["archive", "records"])
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(in_dir).select("path")
-    return freeze(files.repartition("path").mapInArrow(rewrite, "archive string, records long"))
+    # With a number, as adaptive execution would give these few short rows to one task.
+    return freeze(files.repartitionByRange(max(1, files.count()), "path").mapInArrow(rewrite, "archive string, records long"))
 
 
 def read_pages(spark: SparkSession, archive_dir: str) -> DataFrame:
@@ -111,6 +112,8 @@ def read_pages(spark: SparkSession, archive_dir: str) -> DataFrame:
     index = (spark.read.option("pathGlobFilter", "*.idx").text(archive_dir)
              .select(F.regexp_replace(F.col("_metadata.file_path"), r"\.idx$", ".warc.gz").alias("path"),
                      line[0].cast("long").alias("offset"), line[1].cast("long").alias("length")))
+    archives = max(1, index.select("path").distinct().count())
+    index = index.repartitionByRange(archives, "path", "offset").sortWithinPartitions("path", "offset")
     return index.mapInArrow(read, "page_id long, payload_bytes long, payload_digest string, record_type string, "
                                   "refers_to long, payload binary")
 
