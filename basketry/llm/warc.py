@@ -57,11 +57,12 @@ def write_stream_archives(pages: DataFrame, out_dir: str, min_repeat_bytes: int
 
 def base32(hex_digest: Column) -> Column:
     """A hexadecimal SHA-1 digest in base 32: every five hexadecimal digits give four signs."""
-    def sign(i: Column) -> Column:
-        part = F.conv(F.substr(hex_digest, F.floor(i / 4).cast("int") * 5 + 1, F.lit(5)), 16, 10).cast("int")
+    def sign(digest: Column, i: Column) -> Column:
+        part = F.conv(F.substr(digest, F.floor(i / 4).cast("int") * 5 + 1, F.lit(5)), 16, 10).cast("int")
         value = F.call_function("shiftright", part, 15 - 5 * F.pmod(i, F.lit(4))).bitwiseAND(F.lit(31))
         return F.substr(F.lit(BASE32), value + 1, F.lit(1))
-    return let(hex_digest, lambda _: F.array_join(F.transform(F.sequence(F.lit(0), F.lit(31)), sign), ""))
+    return let(hex_digest, lambda digest: F.array_join(
+        F.transform(F.sequence(F.lit(0), F.lit(31)), lambda i: sign(digest, i)), ""))
 
 
 def normalise(spark: SparkSession, in_dir: str, out_dir: str) -> DataFrame:
