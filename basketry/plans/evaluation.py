@@ -112,7 +112,7 @@ def compare_recommenders(setup: EvaluationSetup, profile: DataFrame | None, k: i
     model, _, vocab = fit_ranker(setup, profile, seed=seed, max_iter=max_iter)
     scores = keep(case_scores(setup, k))
     dense_recs = recommend_by_model(setup.cases, setup.rules, vocab, model, CASE_KEYS, k)
-    dense_answered = score_ranked(dense_recs, CASE_KEYS, "dense", k)
+    dense_answered = keep(score_ranked(dense_recs, CASE_KEYS, "dense", k))  # read for the scores and the coverage
     dense = (setup.cases.select(*CASE_KEYS)
              .join(dense_answered, CASE_KEYS, "left")
              .select(*CASE_KEYS, F.coalesce("hit", F.lit(0.0)).alias("hit"),
