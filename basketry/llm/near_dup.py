@@ -13,8 +13,9 @@ unrepeated shingles is the plain Jaccard similarity, reaches a threshold.
 3. In every bucket each text is paired with one centre, the text with the most
    company over all its buckets.  Verified pairs are joined into classes.
 4. Only texts that are not in their centre's class are then compared with the
-   rest of the bucket, by sketch first, so groups of thousands of copies never
-   meet pair by pair, and texts that only resemble a less central copy are found.
+   rest of the bucket, by sketch first, so texts that only resemble a less central
+   copy are found.  The closest pairs are verified first and their classes joined,
+   which spares most others, until no pair that may be similar lies in two classes.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketry.llm.common import let, sized, words
+from basketry.llm.common import sized, words
 from basketry.llm.components import connected_components
 from basketry.session import freeze
 
@@ -35,18 +36,21 @@ BANDS, ROWS = 25, 5  # similarity 0.8 shares a bucket with probability 0.99995,
 REGISTERS = 128
 WORDS_AT_ONCE = 1 << 18
 # Of 128 two-bit register marks, texts of similarity 0.8 differ in 19 on average, with a deviation of 4.
-LIKELY_MARKS_APART, MOST_MARKS_APART = 20, 36
+MARKS_APART = (20, 24, 28, 32, 36)
 RUN = 256
+LISTED = 6  # times that a stray pair is listed: from both sides, in three or more of the buckets
 
 
-def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, pairs_at_once: int = 100_000) -> DataFrame:
     """(doc_id, class_id, links) for every row of ``docs`` (doc_id, text).
 
     ``class_id`` is the smallest doc_id of the document's class and ``links``
     the number of verified links its text has to different texts.  Exact copies
     are always of one class.  A text of one to four words is a single shingle.
     Null and blank texts have no shingles and stand alone, as do rows with a
-    null doc_id, whose class is null.
+    null doc_id, whose class is null.  About ``pairs_at_once`` pairs, or one per
+    text if that is more, are verified before classes are joined again; the
+    number changes the work, not which texts are found alike.
     """
     docs = docs.select("doc_id", "text")
     sketched = docs.select("doc_id", F.md5("text").alias("digest"), _word_hashes().alias("words"))
@@ -59,10 +63,8 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
     buckets = _buckets(firsts)
     near = buckets.where("id <> centre").select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct()
     links = _verified(docs, near, threshold)
-    labels = connected_components(links)
-    links = freeze(links.union(_verified(docs, _strays(buckets, firsts, labels), threshold))
-                   .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    labels = connected_components(links)
+    links = freeze(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    links, labels = _with_strays(docs, buckets, firsts, links, threshold, max(pairs_at_once, firsts.count()))
 
     degree = links.select("a").union(links.select("b")).groupBy(F.col("a").alias("id")).agg(F.count("*").alias("links"))
     classes = (firsts.select("digest", "id").join(labels, "id", "left").join(degree, "id", "left")
@@ -89,12 +91,41 @@ def _buckets(firsts: DataFrame) -> DataFrame:
     return freeze(shared.select("bucket", "n", "id").join(centres, "bucket"))
 
 
-def _strays(buckets: DataFrame, firsts: DataFrame, labels: DataFrame) -> DataFrame:
-    """Pairs still to verify: texts outside their centre's class, with what their buckets hold outside their own.
+def _with_strays(docs: DataFrame, buckets: DataFrame, firsts: DataFrame, links: DataFrame, threshold: float,
+                 at_once: int) -> tuple[DataFrame, DataFrame]:
+    """All links, and the classes they make, once no pair that may be similar is left untested between two classes.
+
+    Pairs are taken by how far their sketches are apart, as many distances at a
+    time as hold ``at_once`` pairs.  A single distance with more is dealt into
+    shares by a hash of the pair, and classes are joined after each share.
+    """
+    labels, tested = connected_components(links), -1
+    while tested < MARKS_APART[-1]:
+        finds = _strays(buckets, firsts, labels, tested)
+        further = [most for most in MARKS_APART if most > tested]
+        counts = finds.agg(*[F.sum(F.size(F.filter("near", lambda x, most=most: x["apart"] <= most))) for most in further]).first()
+        if not counts[-1]:
+            break
+        fitting = [k for k, n in enumerate(counts) if n <= LISTED * at_once]
+        k = fitting[-1] if fitting else 0
+        shares = max(1, -(-counts[k] // (LISTED * at_once)))
+        for share in range(shares):
+            if share:
+                finds = _strays(buckets, firsts, labels, tested)
+            found = _verified(docs, _pairs(finds, further[k], share, shares), threshold)
+            if not found.isEmpty():
+                links = freeze(links.union(found))
+                labels = connected_components(links)
+        tested = further[k]
+    return links, labels
+
+
+def _strays(buckets: DataFrame, firsts: DataFrame, labels: DataFrame, tested: int) -> DataFrame:
+    """(id, near) for texts outside their centre's class: what their buckets hold outside their own.
 
     The bucket's texts are packed into runs, and each stray's sketch is compared
-    with a whole run at once, so that only likely pairs ever become rows: all
-    that look similar enough, and the closest of the run if it may be.
+    with a whole run at once, so that only pairs that may be similar, and are
+    more than ``tested`` marks apart, are ever listed.
     """
     label = lambda key, name: labels.select(F.col("id").alias(key), F.col("component").alias(name))
     named = (buckets.join(label("id", "c"), "id", "left").join(label("centre", "cc"), "centre", "left")
@@ -107,12 +138,17 @@ def _strays(buckets: DataFrame, firsts: DataFrame, labels: DataFrame) -> DataFra
     runs = named.groupBy("bucket", run.alias("run")).agg(F.collect_list(F.struct("id", "class", "marks")).alias("run_of"))
     others = F.filter("run_of", lambda x: x["class"] != F.col("class"))
     apart = F.transform(others, lambda x: F.struct(_apart(F.col("marks"), x["marks"]).alias("apart"), x["id"].alias("id")))
-    closest = lambda found: F.least(F.lit(MOST_MARKS_APART),
-                                    F.greatest(F.lit(LIKELY_MARKS_APART), F.array_min(found)["apart"]))
-    near = let(apart, lambda found: let(closest(found), lambda most: F.filter(found, lambda x: x["apart"] <= most)))
-    found = named.where(stray).join(runs, "bucket").select("id", F.transform(near, lambda x: x["id"]).alias("near"))
+    near = F.filter(apart, lambda x: (x["apart"] > tested) & (x["apart"] <= MARKS_APART[-1]))
+    return named.where(stray).join(runs, "bucket").select("id", near.alias("near"))
+
+
+def _pairs(finds: DataFrame, most: int, share: int, shares: int) -> DataFrame:
+    """One share of the pairs (a, b) that are at most ``most`` marks apart."""
+    dealt = lambda x: F.pmod(F.xxhash64(F.least("id", x["id"]), F.greatest("id", x["id"])), F.lit(shares)) == share
+    near = F.filter("near", lambda x: (x["apart"] <= most) & dealt(x))
     # The same pair turns up in several of a stray's 25 buckets, so each stray's finds are merged first.
-    found = found.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))
+    found = (finds.select("id", F.transform(near, lambda x: x["id"]).alias("near"))
+             .groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near")))
     return (found.select(F.col("id").alias("a"), F.explode("near").alias("b"))
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 

@@ -81,6 +81,27 @@ def test_classes_match_all_pairs(spark):
     assert [got[i] for i in (9001, 9002, 9003, 9004, None)] == [9001, 9002, 9003, 9004, None]
 
 
+def test_copies_are_found_among_many_closer_looking_texts(spark):
+    """A group of texts around the threshold, where some texts' only near copies have less alike sketches than others."""
+    rng = random.Random(3)
+    base = [f"w{i}" for i in range(300)]
+    texts = []
+    for pair in range(50):
+        places = rng.sample(range(5, 295, 5), 7)  # far enough apart that every edit changes five shingles
+        for side in (places[:4], [places[0], *places[4:]]):
+            copy = list(base)
+            for place in side:
+                copy[place] = f"p{pair}-{place}"
+            texts.append(" ".join(copy))
+    docs = spark.createDataFrame([(i, t, "s", "w") for i, t in enumerate(texts)], DOCS)
+    bags = [_bag(t) for t in texts]
+    alike = {(i, j) for j in range(100) for i in range(j) if len(bags[i] & bags[j]) >= 0.8 * len(bags[i] | bags[j])}
+    assert {(i, i + 1) for i in range(0, 100, 2)} <= alike
+    classes = {r["id"]: r["component"] for r in connected_components(spark.createDataFrame(list(alike), "a long, b long")).collect()}
+    got = near_duplicate_classes(docs).collect()
+    assert {r["doc_id"]: r["class_id"] for r in got} == classes
+
+
 def test_no_documents(spark):
     assert near_duplicate_classes(spark.createDataFrame([], DOCS)).count() == 0
 
