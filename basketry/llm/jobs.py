@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm import decontaminate, language_model, likelihood_filter, mixing, near_dup, quality, surrogates, token_ids, warc
+from basketry.llm import (decontaminate, language_model, likelihood_filter, mixing, near_dup, periodic, quality,
+                          surrogates, token_ids, warc)
 from basketry.llm.common import table
 from basketry.session import scratch_path
 
@@ -82,3 +83,18 @@ def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log probability, learned from four of five documents, by a checksum of their id."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
     return language_model.score_texts(table(spark, data_dir, "documents"), held_out)
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Every document's longest periodic run, with checksums of all its runs and of its text without repeats."""
+    found = periodic.find_runs(docs)
+    ahead = F.transform("runs", lambda r: F.struct(-r["length"], r["start"], r["period"], r["length"].alias("length")))
+    longest = F.array_min(ahead)
+    listed = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    listed = F.array_join(F.transform(listed, lambda r: F.concat(r, F.lit("\n"))), "")
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), longest.alias("longest"),
+        F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    ).select("doc_id", "n_runs", "longest.start", "longest.length", "longest.period",
+             F.floor(F.expr("longest.length * 1000 / longest.period")).alias("exponent_milli"),
+             "runs_sha256", "collapsed_sha256")
