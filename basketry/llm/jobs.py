@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm import (decontaminate, language_model, likelihood_filter, mixing, near_dup, periodic, quality,
-                          surrogates, token_ids, warc)
+from basketry.llm import (collocations, decontaminate, language_model, likelihood_filter, mixing, near_dup, periodic,
+                          quality, surrogates, token_ids, warc)
 from basketry.llm.common import table
 from basketry.session import scratch_path
 
@@ -98,3 +98,8 @@ def run_report(docs: DataFrame) -> DataFrame:
     ).select("doc_id", "n_runs", "longest.start", "longest.length", "longest.period",
              F.floor(F.expr("longest.length * 1000 / longest.period")).alias("exponent_milli"),
              "runs_sha256", "collapsed_sha256")
+
+
+def phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words most belong together."""
+    return collocations.mine_phrases(table(spark, data_dir, "documents"))
