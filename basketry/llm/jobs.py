@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm import (collocations, decontaminate, language_model, likelihood_filter, mixing, near_dup, periodic,
-                          quality, surrogates, token_ids, warc)
+from basketry.llm import (collocations, decontaminate, language_id, language_model, likelihood_filter, mixing, near_dup,
+                          periodic, quality, surrogates, token_ids, warc)
 from basketry.llm.common import table
 from basketry.session import scratch_path
 
@@ -79,9 +79,14 @@ def page_archives(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return warc.read_pages(spark, f"{out_dir}/archives").drop("payload")
 
 
+def _checksum():
+    """A number from a document's id that decides whether it is learned from."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary"))
+
+
 def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log probability, learned from four of five documents, by a checksum of their id."""
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
+    held_out = _checksum() % 5 == 1
     return language_model.score_texts(table(spark, data_dir, "documents"), held_out)
 
 
@@ -103,3 +108,11 @@ def run_report(docs: DataFrame) -> DataFrame:
 def phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2,000 phrases of each language whose words most belong together."""
     return collocations.mine_phrases(table(spark, data_dir, "documents"))
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's predicted language, learned from three of four documents, by a checksum of their id."""
+    docs = table(spark, data_dir, "documents")
+    held_out = F.coalesce(_checksum() % 4 == 2, F.lit(True))
+    found = language_id.identify(docs, language_id.fit(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "sure")
