@@ -1,13 +1,9 @@
 """Rule matching and the rule, popularity and explanation recommenders.
 
-Matching a basket (or a leave-one-out context) against rules is a
-set-containment join: the rule fires when its whole antecedent is in the
-context and its consequent is not.  It is planned as an equi-join on the
-antecedent's first (smallest) item: each context explodes into its items, the
-rule table is keyed by its first antecedent item, and the rest of the
-antecedent is checked on the joined row.  Every (context, rule) pair meets
-exactly once, the big side is never shuffled when the rules are broadcast,
-and no nested-loop join appears in the plan.
+A rule fires for a basket (or a leave-one-out context) when its whole antecedent
+is in it and its consequent is not.  Which antecedents a basket holds is found by
+the equi-joins of :mod:`~basketry.operators.containment`; no nested loop appears
+in the plan.
 
 All recommenders share one output shape: the context keys, ``rank`` 1..k,
 ``item`` and (where defined) ``score``.
@@ -19,14 +15,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.functions.measures import lift_label
+from basketry.operators.containment import contained_rules, holds
 from basketry.operators.joins import sized_broadcast
 from basketry.operators.ordering import with_global_index
 
 
-def _holds_antecedent(context: Column) -> Column:
-    return (F.size("antecedents") == 1) | F.forall("antecedents", lambda x: F.array_contains(context, x))
-
-
 def match_rules(contexts: DataFrame, rules: DataFrame, keys: list[str],
                 context_column: str = "context") -> DataFrame:
     """Pair each context with every rule whose antecedent it holds and consequent it lacks.
@@ -35,11 +28,8 @@ def match_rules(contexts: DataFrame, rules: DataFrame, keys: list[str],
     other columns ride along.  Returns the key columns, the context and the
     rule columns, one row per firing pair.
     """
-    keyed = rules.withColumn("_first", F.get("antecedents", 0))
-    exploded = contexts.select(*keys, F.col(context_column), F.explode(context_column).alias("_first"))
-    joined = exploded.join(sized_broadcast(keyed), "_first")
-    ctx = F.col(context_column)
-    return joined.where(_holds_antecedent(ctx) & ~F.array_contains(ctx, F.col("consequent"))).drop("_first")
+    held = contained_rules(contexts, rules, keys, context_column)
+    return held.where(~F.array_contains(F.col(context_column), F.col("consequent")))
 
 
 def top_k(df: DataFrame, keys: list[str], order: list[Column], k: int) -> DataFrame:
@@ -105,8 +95,7 @@ def display_order(rules: DataFrame) -> DataFrame:
 
 
 def _fires(ctx: Column, antecedents: Column, consequent: Column) -> Column:
-    holds = (F.size(antecedents) == 1) | F.forall(antecedents, lambda x: F.array_contains(ctx, x))
-    return holds & ~F.array_contains(ctx, consequent)
+    return holds(ctx, antecedents) & ~F.array_contains(ctx, consequent)
 
 
 def _every_context_fired(contexts: DataFrame, ranked: DataFrame, keys: list[str],

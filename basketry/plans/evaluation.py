@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.operators.baskets import leave_one_out, popular_pool, split_parts, vocabulary
-from basketry.operators.evaluate import (CASE_KEYS, case_denominators, evaluation_cases, evaluation_summary,
-                                         popularity_case_scores, rule_case_scores, score_ranked)
+from basketry.operators.cases import case_matches, listed_scores, recommended
+from basketry.operators.evaluate import CASE_KEYS, case_denominators, evaluation_summary, popularity_case_scores
 from basketry.operators.features import training_examples
 from basketry.operators.mining import association_rules, frequent_itemsets, rule_metrics
-from basketry.operators.ranker import recommend_by_model, train_ranker
+from basketry.operators.ranker import case_candidates, ranked_candidates, train_ranker
 from basketry.operators.rules import recommendation_rules, top_rules_per_antecedent
 from basketry.session import keep
 
@@ -57,9 +57,15 @@ def prepare_evaluation(baskets: DataFrame, train_fraction: float = 0.8, min_supp
     return EvaluationSetup(train, test, cases, rules, capped, pool, n_train)
 
 
+def rule_scores(setup: EvaluationSetup, k: int = 10) -> DataFrame:
+    """Hit, apk and context size of the rule recommender for every case it answers; each basket is matched once."""
+    recs = case_matches(setup.test, setup.capped_rules).select(*CASE_KEYS, recommended(F.col("matched"), k).alias("recs"))
+    return recs.where(F.size("recs") > 0).select(*CASE_KEYS, *listed_scores("recs", "rules"))
+
+
 def case_scores(setup: EvaluationSetup, k: int = 10) -> DataFrame:
     """Per answered case and model (rules, popularity): hit, apk and context size."""
-    return evaluation_cases(setup.cases, setup.capped_rules, setup.pool, k)
+    return rule_scores(setup, k).unionByName(popularity_case_scores(setup.cases, setup.pool, k))
 
 
 def compare_rules_and_popularity(setup: EvaluationSetup, k: int = 10, count_unanswered: bool = False) -> DataFrame:
@@ -96,12 +102,23 @@ def fit_ranker(setup: EvaluationSetup, profile: DataFrame | None, num_neg: int =
 
     Returns (model, examples, train vocabulary).
     """
-    train_cases = leave_one_out(setup.train)
     vocab = keep(vocabulary(setup.train))
-    examples = keep(training_examples(train_cases, setup.rules, vocab, profile, num_neg, seed))
+    examples = keep(training_examples(setup.train, setup.rules, vocab, profile, num_neg, seed))
     return train_ranker(examples, seed, max_iter), examples, vocab
 
 
+def ranker_scores(setup: EvaluationSetup, model, vocab: DataFrame, profile: DataFrame | None = None,
+                  k: int = 10) -> DataFrame:
+    """Hit, apk and context size of the ranker for every test case, and whether it recommended anything.
+
+    ``profile`` gives candidates the time flags that the ranker was trained with.
+    """
+    ranked = ranked_candidates(case_candidates(setup.test, setup.rules), setup.rules, vocab, model,
+                               ["basket_id", "held_out"], k, profile)
+    items = ranked.select("basket_id", "held_out", F.size("context").alias("context_size"), F.col("recs.item").alias("recs"))
+    return items.select(*CASE_KEYS, *listed_scores("recs", "dense"), (F.size("recs") > 0).alias("answered"))
+
+
 def compare_recommenders(setup: EvaluationSetup, profile: DataFrame | None, k: int = 10, seed: int = 42,
                          max_iter: int = 100) -> DataFrame:
     """Rules, popularity and the learned ranker side by side.
@@ -110,21 +127,24 @@ def compare_recommenders(setup: EvaluationSetup, profile: DataFrame | None, k: i
     records every case (a case it cannot answer counts as a miss).
     """
     model, _, vocab = fit_ranker(setup, profile, seed=seed, max_iter=max_iter)
-    scores = keep(case_scores(setup, k))
-    dense_recs = recommend_by_model(setup.cases, setup.rules, vocab, model, CASE_KEYS, k)
-    dense_answered = keep(score_ranked(dense_recs, CASE_KEYS, "dense", k))  # read for the scores and the coverage
-    dense = (setup.cases.select(*CASE_KEYS)
-             .join(dense_answered, CASE_KEYS, "left")
-             .select(*CASE_KEYS, F.coalesce("hit", F.lit(0.0)).alias("hit"),
-                     F.coalesce("apk", F.lit(0.0)).alias("apk"), F.lit("dense").alias("model")))
+    dense = ranker_scores(setup, model, vocab, k=k)
+    scores = keep(case_scores(setup, k).withColumn("answered", F.lit(True)).unionByName(dense))
     dens = case_denominators(setup.test).first()
-    answered_dense = dense_answered.select(*CASE_KEYS, "model")
-    summary = evaluation_summary(scores.unionByName(dense.select(scores.columns)))
-    answered = scores.select(*CASE_KEYS, "model").unionByName(answered_dense)
-    return _with_coverage(summary, answered, dens, ("dense",) + MODELS)
+    return _with_coverage(evaluation_summary(scores), scores.where("answered"), dens, ("dense",) + MODELS)
+
+
+def ranker_by_profile(setup: EvaluationSetup, profile: DataFrame, k: int = 10, seed: int = 42) -> DataFrame:
+    """Every case's hit and apk under the ranker, scored with the items' time profile and without it.
+
+    The ranker is trained with the profile.  Two rows per case, told apart by ``time_profile``.
+    """
+    model, _, vocab = fit_ranker(setup, profile, seed=seed)
+    both = [ranker_scores(setup, model, vocab, given, k).withColumn("time_profile", F.lit(given is not None))
+            for given in (profile, None)]
+    return both[0].unionByName(both[1]).drop("answered")
 
 
 __all__ = [
-    "EvaluationSetup", "prepare_evaluation", "case_scores", "compare_rules_and_popularity",
-    "fit_ranker", "compare_recommenders", "rule_case_scores", "popularity_case_scores",
+    "EvaluationSetup", "prepare_evaluation", "rule_scores", "case_scores", "compare_rules_and_popularity",
+    "fit_ranker", "ranker_scores", "compare_recommenders", "ranker_by_profile", "popularity_case_scores",
 ]
