@@ -17,6 +17,7 @@ from basketry.operators import baskets as B
 from basketry.operators import evaluate as E
 from basketry.operators import features as X
 from basketry.operators import mining as M
+from basketry.operators import quarantine as Q
 from basketry.operators import ranker as R
 from basketry.operators import recommend as P
 from basketry.operators import rules as RU
@@ -149,6 +150,15 @@ def parse_timestamps(spark, data_dir):
     return IO.transactions_from_lines(lines).select("line_no", "date_time")
 
 
+def quarantine_till_lines(spark, data_dir, out_dir=None):
+    """Till lines with faults, named; saves usable lines, and unusable ones apart with their faults."""
+    checked = keep(Q.line_faults(till_lines(spark, data_dir)))
+    base = out_dir or scratch_path(spark, "till-lines")
+    checked.where("usable").drop("faults", "usable").write.parquet(f"{base}/usable")
+    checked.where("not usable").drop("usable").write.parquet(f"{base}/unusable")
+    return checked.where(F.size("faults") > 0).select("line_no", "faults", "usable")
+
+
 def clean_items(spark, data_dir):
     """Per distinct line_no, the item name stripped of outer white space, case kept."""
     return B.clean_items(till_lines(spark, data_dir))
@@ -239,6 +249,18 @@ def rules_by_period(spark, data_dir):
     return PM.rules_by_period(till_lines(spark, data_dir), MIN_SUPPORT, MIN_CONFIDENCE)
 
 
+def store_level_rules(spark, data_dir):
+    """Rules mined separately for the receipts of each café, of at least five of them."""
+    cafes = spark.read.parquet(_table(data_dir, "receipt_cafes"))
+    return PM.rules_by_cafe(till_lines(spark, data_dir), cafes, MIN_SUPPORT, MIN_CONFIDENCE).drop("n_baskets")
+
+
+def remeasure_saved_rules(spark, data_dir):
+    """Saved rules beside their support, confidence and lift on the current list baskets."""
+    raw = spark.read.schema(IO.RULE_TEXT_SCHEMA).parquet(_table(data_dir, "rule_texts"))
+    return M.remeasure_rules(IO.parse_rule_texts(raw), list_baskets(spark, data_dir), ["basket_id"])
+
+
 def text_baskets_to_rules(spark, data_dir):
     """Rules with twelve measures mined from the baskets saved as list text."""
     texts = IO.read_basket_texts(spark, _table(data_dir, "basket_texts"))
@@ -388,7 +410,7 @@ def explain_text_baskets(spark, data_dir):
 def hit_at_k(spark, data_dir):
     """Per leave-one-out test case the rule recommender answers: is the held-out item in its top ten."""
     setup = _evaluation(spark, data_dir)
-    return E.rule_case_scores(setup.cases, setup.capped_rules, K).select("basket_id", "held_out", "hit")
+    return EV.rule_scores(setup, K).select("basket_id", "held_out", "hit")
 
 
 def average_precision_at_k(spark, data_dir):
@@ -494,8 +516,9 @@ def time_flags(spark, data_dir):
 def rule_features(spark, data_dir):
     """Per training case, the rule features of its held-out item given the rest of the basket."""
     setup = _evaluation(spark, data_dir)
-    cases = _train_cases(setup).withColumn("candidate", F.col("held_out"))
-    feats = X.rule_features(cases, setup.rules, ["basket_id", "held_out"])
+    cases = _train_cases(setup).select("basket_id", "held_out", F.col("held_out").alias("candidate"),
+                                       F.col("context_size").cast("double").alias("context_size"))
+    feats = X.case_features(cases, setup.train, setup.rules)
     return feats.select("basket_id", "held_out", *X.RULE_FEATURES, "context_size")
 
 
@@ -510,7 +533,7 @@ def training_examples(spark, data_dir):
     """Labelled ranker examples: held-out items as positives, sampled items as negatives, eleven features."""
     setup = _evaluation(spark, data_dir)
     vocab = keep(B.vocabulary(setup.train))
-    return X.training_examples(_train_cases(setup), setup.rules, vocab, _profile(spark, data_dir), 3, SEED)
+    return X.training_examples(setup.train, setup.rules, vocab, _profile(spark, data_dir), 3, SEED)
 
 
 def train_ranker(spark, data_dir):
@@ -525,7 +548,7 @@ def ranker_validation(spark, data_dir):
     """Loss and accuracy of a ranker fitted on the first 90% of examples, on both parts."""
     setup = _evaluation(spark, data_dir)
     vocab = keep(B.vocabulary(setup.train))
-    examples = X.training_examples(_train_cases(setup), setup.rules, vocab, _profile(spark, data_dir), 3, SEED)
+    examples = X.training_examples(setup.train, setup.rules, vocab, _profile(spark, data_dir), 3, SEED)
     return R.validation_report(examples, 0.9, SEED)
 
 
@@ -542,8 +565,9 @@ def recommend_by_model(spark, data_dir):
     """Ten items per test case by the fitted ranker's probability over all candidate items."""
     setup = _evaluation(spark, data_dir)
     model, _, vocab = EV.fit_ranker(setup, _profile(spark, data_dir), seed=SEED)
-    return R.recommend_by_model(setup.cases, setup.rules, vocab, model,
-                                ["basket_id", "held_out"], K)
+    keys = ["basket_id", "held_out"]
+    found = R.case_candidates(setup.test, setup.rules)
+    return R.ranked_rows(R.ranked_candidates(found, setup.rules, vocab, model, keys, K), keys)
 
 
 def sample_predictions(spark, data_dir):
@@ -557,3 +581,19 @@ def evaluate_recommenders(spark, data_dir):
     """Rules, popularity and the learned ranker compared by hit rate, MAP at ten and coverage."""
     setup = _evaluation(spark, data_dir)
     return EV.compare_recommenders(setup, _profile(spark, data_dir), K, SEED)
+
+
+def evaluate_ranker(spark, data_dir, out_dir=None):
+    """Every test case under the ranker, with and without the items' time profile.
+
+    Saves these cases with those of rules and popularity, and the mean hit and
+    average precision of each model and setting, as CSV.
+    """
+    setup = _evaluation(spark, data_dir)
+    cases = keep(EV.ranker_by_profile(setup, _profile(spark, data_dir), K, SEED))
+    every = cases.unionByName(EV.case_scores(setup, K), allowMissingColumns=True)
+    means = every.groupBy("model", "time_profile").agg(
+        F.count("*").alias("n_cases"), F.avg("hit").alias("hit_rate"), F.avg("apk").alias("map_at_k"))
+    base = out_dir or scratch_path(spark, "ranker-cases")
+    W.write_evaluation(every, means, f"{base}/cases", f"{base}/summary")
+    return cases.select("basket_id", "held_out", "time_profile", "hit", "apk", "context_size")

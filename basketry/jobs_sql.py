@@ -549,3 +549,35 @@ RULES_BY_PERIOD = _with(
     *[_mining(f"r_{p}", f"p_{p}") for p in _PERIODS],
 ) + "\n" + "\nUNION ALL\n".join(
     f"SELECT '{p}' AS period, (SELECT n FROM p_{p}_n) AS n_baskets, * FROM p_{p}_rules" for p in _PERIODS)
+
+QUARANTINE_TILL_LINES = f"""
+WITH lines AS (SELECT DISTINCT * FROM till_lines),
+checked AS (
+  SELECT line_no, list_filter([
+    CASE WHEN date_time IS NULL OR NOT regexp_full_match(date_time, '\\d{{2}}-\\d{{2}}-\\d{{4}} \\d{{2}}:\\d{{2}}(:\\d{{2}})?')
+           OR coalesce(try_strptime(date_time, '%d-%m-%Y %H:%M'), try_strptime(date_time, '%d-%m-%Y %H:%M:%S')) IS NULL
+         THEN 'date_time' END,
+    CASE WHEN item IS NULL OR {_strip('item')} = '' THEN 'item' END,
+    CASE WHEN period_day IS NULL OR {_strip('period_day')} = '' THEN 'period_day' END,
+    CASE WHEN "transaction" IS NULL THEN 'transaction' END,
+    CASE WHEN weekday_weekend IS NULL OR {_strip('weekday_weekend')} = '' THEN 'weekday_weekend' END],
+    lambda x: x IS NOT NULL) AS faults
+  FROM lines)
+SELECT line_no, faults, NOT list_has_any(faults, ['item', 'transaction']) AS usable FROM checked WHERE len(faults) > 0"""
+
+REMEASURE_SAVED_RULES = _with(_BASKETS, _SAVED) + """,
+rules AS (
+  SELECT antecedents, consequents, list_concat(antecedents, consequents) AS every,
+         max(CASE WHEN lower(confidence::VARCHAR) <> 'nan' THEN confidence END) AS saved_confidence,
+         max(CASE WHEN lower(lift::VARCHAR) <> 'nan' THEN lift END) AS saved_lift
+  FROM parsed_rules WHERE len(antecedents) > 0 AND len(consequents) > 0 GROUP BY ALL),
+counted AS (
+  SELECT r.*, (SELECT count(*) FROM baskets) AS n,
+         (SELECT count(*) FROM baskets WHERE list_has_all(items, r.antecedents)) AS a,
+         (SELECT count(*) FROM baskets WHERE list_has_all(items, r.consequents)) AS c,
+         (SELECT count(*) FROM baskets WHERE list_has_all(items, r.every)) AS s
+  FROM rules r)
+SELECT antecedents, consequents, saved_confidence, saved_lift, s AS basket_count, s::DOUBLE / nullif(n, 0) AS support,
+       s::DOUBLE / nullif(a, 0) AS confidence,
+       (s::DOUBLE / nullif(a, 0)) / nullif(c::DOUBLE / nullif(n, 0), 0) AS lift
+FROM counted"""

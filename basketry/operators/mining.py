@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basketry.functions.measures import rule_measures
+from basketry.operators.containment import contained_rules
 from basketry.operators.joins import sized_broadcast
-from basketry.session import freeze
+from basketry.session import freeze, keep
 
 ITEMSET_SCHEMA = T.StructType([
     T.StructField("itemset", T.ArrayType(T.StringType())),
@@ -65,7 +66,7 @@ def frequent_itemsets(baskets: DataFrame, min_support: float = 0.01, items_colum
     return freeze(itemsets)
 
 
-def _splits(itemsets: DataFrame, one_item_consequents: bool) -> DataFrame:
+def _splits(itemsets: DataFrame, one_item_consequents: bool, by: list[str]) -> DataFrame:
     """Antecedent/consequent splits of every itemset with two or more items."""
     multi = itemsets.where(F.size("itemset") >= 2)
     if one_item_consequents:
@@ -74,9 +75,10 @@ def _splits(itemsets: DataFrame, one_item_consequents: bool) -> DataFrame:
                        "i -> (shiftleft(1L, size(itemset)) - 1) - shiftleft(1L, i))")
     else:
         masks = F.expr("sequence(1L, shiftleft(1L, size(itemset)) - 2)")
-    exploded = multi.select("itemset", F.col("support").alias("s"), masks.alias("masks"))
-    exploded = exploded.select("itemset", "s", F.explode("masks").alias("mask"))
+    exploded = multi.select(*by, "itemset", F.col("support").alias("s"), masks.alias("masks"))
+    exploded = exploded.select(*by, "itemset", "s", F.explode("masks").alias("mask"))
     return exploded.select(
+        *by,
         F.expr("filter(itemset, (x, i) -> (shiftright(mask, i) & 1) = 1)").alias("antecedents"),
         F.expr("filter(itemset, (x, i) -> (shiftright(mask, i) & 1) = 0)").alias("consequents"),
         "s",
@@ -84,33 +86,72 @@ def _splits(itemsets: DataFrame, one_item_consequents: bool) -> DataFrame:
 
 
 def association_rules(itemsets: DataFrame, min_confidence: float = 0.2,
-                      one_item_consequents: bool = False) -> DataFrame:
+                      one_item_consequents: bool = False, by: list[str] | None = None) -> DataFrame:
     """All rules A -> C from frequent itemsets with confidence s / a >= min_confidence.
 
     A and C are disjoint, non-empty and sorted; C may hold several items unless
     ``one_item_consequents`` is set, in which case only the m one-item splits of
-    an m-itemset are generated instead of all 2^m - 2.
+    an m-itemset are generated instead of all 2^m - 2.  Itemsets of several groups
+    carry the columns ``by``, which each rule keeps.
     """
-    supports = sized_broadcast(itemsets.select(F.col("itemset").alias("_key"), F.col("support").alias("_sup")))
-    splits = _splits(itemsets, one_item_consequents)
-    with_a = splits.join(supports.withColumnRenamed("_sup", "a"), F.col("antecedents") == F.col("_key")).drop("_key")
-    with_c = with_a.join(supports.withColumnRenamed("_sup", "c"), F.col("consequents") == F.col("_key")).drop("_key")
+    by = by or []
+    supports = sized_broadcast(itemsets.select(*by, "itemset", "support"))
+    splits = _splits(itemsets, one_item_consequents, by)
+    for side, support in (("antecedents", "a"), ("consequents", "c")):
+        named = supports.withColumnRenamed("itemset", side).withColumnRenamed("support", support)
+        splits = splits.join(named, [*by, side])
     confidence = F.col("s") / F.col("a")
-    return with_c.where(confidence >= F.lit(float(min_confidence))).select(
-        "antecedents", "consequents",
+    return splits.where(confidence >= F.lit(float(min_confidence))).select(
+        *by, "antecedents", "consequents",
         F.col("a").alias("antecedent_support"), F.col("c").alias("consequent_support"),
         F.col("s").alias("support"), confidence.alias("confidence"),
     )
 
 
-def rule_metrics(rules: DataFrame) -> DataFrame:
+def rule_metrics(rules: DataFrame, by: list[str] | None = None) -> DataFrame:
     """The twelve interest measures of each rule, from its three supports."""
     return rules.select(
-        "antecedents", "consequents",
+        *(by or []), "antecedents", "consequents",
         *rule_measures(F.col("antecedent_support"), F.col("consequent_support"), F.col("support")),
     )
 
 
+def itemset_counts(baskets: DataFrame, itemsets: DataFrame, keys: list[str]) -> DataFrame:
+    """(itemset, basket_count) for given itemsets of any size, however rare; 0 where no basket holds one.
+
+    ``itemsets`` has one sorted array per row, ``itemset``; ``baskets`` has its
+    ``keys`` and ``items``.  All are counted together in one pass over the baskets.
+    """
+    wanted = keep(itemsets.select("itemset").distinct())
+    held = contained_rules(baskets, wanted.withColumnRenamed("itemset", "antecedents"), keys)
+    counts = held.groupBy(F.col("antecedents").alias("itemset")).agg(F.count("*").alias("basket_count"))
+    return wanted.join(counts, "itemset", "left").na.fill(0, ["basket_count"])
+
+
+def remeasure_rules(rules: DataFrame, baskets: DataFrame, keys: list[str]) -> DataFrame:
+    """Saved rules measured on these baskets, beside their saved confidence and lift.
+
+    One row per rule; of several saved rows the highest measures count, missing
+    and NaN ones aside.  A measure whose denominator is 0 is null.
+    """
+    known = lambda c: F.max(F.when(~F.isnan(c), F.col(c)))
+    saved = keep(rules.groupBy("antecedents", "consequents").agg(
+        known("confidence").alias("saved_confidence"), known("lift").alias("saved_lift")))
+    saved = saved.withColumn("_both", F.array_sort(F.array_union("antecedents", "consequents")))
+    sides = ("antecedents", "consequents", "_both")
+    every = saved.select(F.explode(F.array(*sides)).alias("itemset"))
+    counts = keep(itemset_counts(baskets, every, keys))
+    for side in sides:
+        named = counts.select(F.col("itemset").alias(side), F.col("basket_count").cast("double").alias(f"n_{side}"))
+        saved = saved.join(sized_broadcast(named), side)
+    n = F.lit(float(baskets.count()))
+    support, confidence = F.try_divide("n__both", n), F.try_divide("n__both", "n_antecedents")
+    return saved.select("antecedents", "consequents", "saved_confidence", "saved_lift",
+                        F.col("n__both").cast("long").alias("basket_count"), support.alias("support"),
+                        confidence.alias("confidence"),
+                        F.try_divide(confidence, F.try_divide("n_consequents", n)).alias("lift"))
+
+
 def mine_rules(baskets: DataFrame, min_support: float = 0.01, min_confidence: float = 0.2,
                items_column: str = "items", one_item_consequents: bool = False,
                n_baskets: int | None = None) -> tuple[DataFrame, DataFrame]:

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from basketry.functions.measures import MEASURE_COLUMNS
+from basketry.functions.text import strip_outer
 from basketry.operators.baskets import build_baskets, receipts_with_period
+from basketry.operators.grouped_mining import rules_by_group
 from basketry.operators.mining import mine_rules
 from basketry.session import keep
 from basketry.sources.readers import read_till_lines
@@ -47,31 +45,28 @@ def transactions_to_rules(spark: SparkSession, lines_path: str, out_dir: str, mi
     return mine_basket_rules(table, out_dir, min_support, min_confidence)
 
 
-PERIOD_RULE_SCHEMA = T.StructType(
-    [T.StructField("period", T.StringType()), T.StructField("n_baskets", T.LongType()),
-     T.StructField("antecedents", T.ArrayType(T.StringType())),
-     T.StructField("consequents", T.ArrayType(T.StringType()))]
-    + [T.StructField(m, T.DoubleType()) for m in MEASURE_COLUMNS]
-)
-
-
 def rules_by_period(lines: DataFrame, min_support: float = 0.01, min_confidence: float = 0.2) -> DataFrame:
     """Association rules mined separately for each time of day of the receipts.
 
     Each receipt counts in the period it was rung up in (``receipts_with_period``);
     within a period, supports are shares of that period's receipts, so a pairing
     that only holds in the morning shows up there even if it is rare over the
-    day.  Receipts without a period are left out.  Periods are a handful of
-    labels; each is mined by its own distributed FP-Growth over its receipts.
+    day.  Receipts without a period are left out.
+    """
+    receipts = keep(receipts_with_period(lines).where(F.col("period").isNotNull()))
+    return rules_by_group(receipts, "period", "transaction_id", min_support, min_confidence)
+
+
+def rules_by_cafe(lines: DataFrame, cafes: DataFrame, min_support: float = 0.01, min_confidence: float = 0.2,
+                  least: int = 5) -> DataFrame:
+    """Association rules mined separately for the receipts of each café.
+
+    ``cafes`` names the café of a ``transaction``; names are stripped and read in
+    lower case, and receipts without one are left out.  Itemsets need ``least``
+    receipts, or those of a café with few receipts would all be frequent.
     """
-    receipts = keep(receipts_with_period(lines))
-    counts = receipts.where(F.col("period").isNotNull()).groupBy("period").agg(F.count(F.lit(1)).alias("n"))
-    parts = []
-    for row in counts.orderBy("period").collect():
-        baskets = receipts.where(F.col("period") == F.lit(row["period"])).select("items")
-        _, rules = mine_rules(baskets, min_support, min_confidence, n_baskets=row["n"])
-        parts.append(rules.select(F.lit(row["period"]).alias("period"), F.lit(row["n"]).cast("long").alias("n_baskets"),
-                                  "antecedents", "consequents", *MEASURE_COLUMNS))
-    if not parts:
-        return receipts.sparkSession.createDataFrame([], PERIOD_RULE_SCHEMA)
-    return reduce(DataFrame.unionByName, parts)
+    name = F.lower(strip_outer("cafe"))
+    named = (cafes.select(F.col("transaction").alias("transaction_id"), name.alias("cafe")).where("cafe <> ''")
+             .dropDuplicates(["transaction_id"]))
+    receipts = keep(build_baskets(lines).join(named, "transaction_id"))
+    return rules_by_group(receipts, "cafe", "transaction_id", min_support, min_confidence, least)
