@@ -32,6 +32,19 @@ def whole_row(df: DataFrame, name: str = "_row") -> Column:
     return F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias(name)
 
 
+def numbered_rows(docs: DataFrame) -> DataFrame:
+    """(row, doc): every row of saved Parquet files with its place in them, which no other row has.
+
+    ``doc`` holds the row's columns.  Places rise along each file and from file to
+    file by name, so they follow the order in which a sorted frame was saved.
+    """
+    file = F.col("_metadata.file_path")
+    files = sorted(row[0] for row in docs.select(file).distinct().collect())
+    numbers = docs.sparkSession.createDataFrame([(f, i << 40) for i, f in enumerate(files)], "_file string, _first long")
+    placed = docs.select(whole_row(docs, "doc"), file.alias("_file"), F.col("_metadata.row_index").alias("_index"))
+    return placed.join(F.broadcast(numbers), "_file").select((F.col("_first") + F.col("_index")).alias("row"), "doc")
+
+
 def sized(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """A materialised narrow frame, broadcast only if it is counted to hold at most ``max_rows`` rows."""
     return F.broadcast(df) if df.count() <= max_rows else df

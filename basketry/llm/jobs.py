@@ -45,14 +45,14 @@ def token_files(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, out_dir: str | None = None,
-            tokenizer: str = "word_bpe_49k.json") -> DataFrame:
-    """What :func:`token_files` returns, for any documents.
+            tokenizer: str = "word_bpe_49k.json", order: str | None = None) -> DataFrame:
+    """What :func:`token_files` returns, for any documents, written by ``order`` instead of doc_id if given.
 
     ``tokenizer`` names a file in the folder of the environment variable
     TOKENIZER_DIR, or is a whole path.
     """
     out_dir = out_dir or scratch_path(spark, "token-ids")
-    index = token_ids.write_ids(docs, os.path.join(os.environ.get("TOKENIZER_DIR", ""), tokenizer), out_dir)
+    index = token_ids.write_ids(docs, os.path.join(os.environ.get("TOKENIZER_DIR", ""), tokenizer), out_dir, order=order)
     return token_ids.read_ids(index, out_dir).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
 

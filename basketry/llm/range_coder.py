@@ -15,7 +15,7 @@ from __future__ import annotations
 import numpy as np
 
 WEIGHT_BITS = 8          # the weights of the three predictions add up to 256
-SLOT_BITS = 12           # contexts remembered per block and order
+SLOT_BITS = 9            # contexts remembered per block and order
 U32 = np.uint64(32)
 LOW32 = np.uint64(0xFFFFFFFF)
 

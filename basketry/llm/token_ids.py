@@ -1,6 +1,6 @@
 """Token ids of whole documents, written as compressed binary files and read back.
 
-Documents are range-partitioned by id; each partition becomes one file of
+Documents are range-partitioned in the order wanted; each partition becomes one file of
 segments, each segment holding whole documents, their ids coded in blocks by
 :mod:`~basketry.llm.range_coder`.  Every block has a checksum over its ids, so a
 damaged file raises instead of giving wrong ids.
@@ -23,19 +23,24 @@ from pyspark.sql import functions as F
 
 from basketry.llm.files import opened, replacing
 from basketry.llm.range_coder import Frequencies, decode, encode
+from basketry.llm.tokens import parts
 from basketry.session import freeze
 
-SEGMENT = 1 << 22  # ids after which a segment is closed; bounds what a task holds
-BLOCK = 4096
+SEGMENT = 1 << 20  # ids after which a segment is closed; with one batch of texts, it bounds what a task holds
+BLOCK = 1024
+TEXT_BYTES = 1 << 21  # encoded at once; a longer text is encoded alone
 MOST_WORDS = 500_000  # distinct words that a task remembers
+COMPARED = 20  # texts of every task that are also encoded whole
 
 
-def write_ids(docs: DataFrame, tokenizer_file: str, out_dir: str, end_id: int = 1) -> DataFrame:
+def write_ids(docs: DataFrame, tokenizer_file: str, out_dir: str, end_id: int = 1, order: str | None = None) -> DataFrame:
     """Encode every text, end it with ``end_id``, and write all ids in ascending doc_id order.
 
-    Returns the index of the files: (file, segment, offset, n_bytes, n_ids).  A
-    null or empty text is its end id alone; rows with a null doc_id come first,
-    and repeated rows are all kept.
+    ``order`` names another column to write the documents by, such as their place
+    in a shuffled mix.  Returns the index of the files: (file, segment, offset,
+    n_bytes, n_ids).  A null or empty text is its end id alone; rows with a null
+    doc_id come first, and repeated rows are all kept.  A tokenizer whose tokens
+    cross white space is refused.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         tokenizer = f.read()  # sent along, as executors may not have the file
@@ -52,9 +57,10 @@ def write_ids(docs: DataFrame, tokenizer_file: str, out_dir: str, end_id: int =
         yield pa.record_batch([pa.array([row[i] for row in index], kind) for i, kind in enumerate(
             (pa.string(), pa.int32(), pa.int64(), pa.int64(), pa.int64()))], INDEX)
 
-    ordered = (docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-               .repartitionByRange(F.col("doc_id").asc_nulls_first())
-               .sortWithinPartitions(F.col("doc_id").asc_nulls_first(), "text"))
+    place = F.col(order or "doc_id").cast("long").alias("place")
+    ordered = (docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"), place)
+               .repartitionByRange(F.col("place").asc_nulls_first())
+               .sortWithinPartitions(F.col("place").asc_nulls_first(), "text").drop("place"))
     return freeze(ordered.mapInArrow(write, "file string, segment int, offset long, n_bytes long, n_ids long"))
 
 
@@ -97,11 +103,14 @@ def _segments(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int) ->
     from tokenizers import Tokenizer
 
     known = _Words(Tokenizer.from_str(tokenizer), end_id)
-    doc_ids, lengths, ids, held = [], [], [], 0
+    doc_ids, lengths, ids, held, compared = [], [], [], 0, False
     for batch in batches:
-        for i in range(0, batch.num_rows, 2000):
-            part = batch.slice(i, 2000)
+        for start, rows in parts(batch.column("text"), TEXT_BYTES):
+            part = batch.slice(start, rows)
             got, n = _encoded(known, part.column("text"))
+            if not compared:
+                _compare(known.encoder, part.column("text").slice(0, COMPARED).to_pylist(), got, n)
+                compared = True
             doc_ids.append(part.column("doc_id"))
             lengths.append(n)
             ids.append(got)
@@ -113,6 +122,15 @@ def _segments(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int) ->
         yield _joined(doc_ids, lengths, ids)
 
 
+def _compare(encoder, texts: list[str], ids: np.ndarray, lengths: np.ndarray) -> None:
+    """Raise unless encoding word by word gave what encoding whole texts gives."""
+    whole = encoder.encode_batch_fast(texts, add_special_tokens=False)
+    stops = np.cumsum(lengths)
+    for one, stop, n in zip(whole, stops, lengths, strict=False):
+        if one.ids != ids[stop - n: stop - 1].tolist():
+            raise ValueError("the tokenizer's tokens cross white space, so texts cannot be encoded word by word")
+
+
 def _joined(doc_ids: list, lengths: list, ids: list) -> tuple[pa.RecordBatch, np.ndarray]:
     table = pa.record_batch([pa.concat_arrays(doc_ids), pa.array(np.concatenate(lengths))], ["doc_id", "n"])
     return table, np.concatenate(ids)
@@ -122,7 +140,7 @@ class _Words:
     """The ids of every distinct word met so far, one after another; entry 0 is the end of a text."""
 
     def __init__(self, encoder, end_id: int):
-        self.encoder, self.end = encoder, np.array([end_id])
+        self.encoder, self.end = encoder, np.array([end_id], np.int32)
         self.forget()
 
     def forget(self) -> None:
@@ -137,7 +155,7 @@ class _Words:
         self.number.update(zip(new, range(len(self.size), len(self.size) + len(new)), strict=True))
         sizes = np.fromiter(map(len, codes), np.int64, len(codes))
         self.size = np.concatenate([self.size, sizes])
-        self.pool = np.concatenate([self.pool, np.fromiter(chain.from_iterable(codes), np.int64, sizes.sum())])
+        self.pool = np.concatenate([self.pool, np.fromiter(chain.from_iterable(codes), np.int32, sizes.sum())])
         return np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
 
 
@@ -167,16 +185,20 @@ def _pack(docs_part: pa.RecordBatch, ids: np.ndarray) -> bytes:
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, docs_part.schema) as out:
         out.write_batch(docs_part)
-    parts = [sink.getvalue().to_pybytes(), symbols.astype("<u4").tobytes(), counts.astype("<u4").tobytes(),
-             np.array(sums, "<u4").tobytes(), np.array([len(c) for c in codes], "<u4").tobytes(), b"".join(codes)]
-    return struct.pack("<6Q", *map(len, parts)) + b"".join(parts)
+    gaps = np.diff(symbols, prepend=0)
+    tables = [zlib.compress(a.astype("<u4").tobytes(), 1) for a in (gaps, counts)]
+    pieces = [sink.getvalue().to_pybytes(), *tables, np.array(sums, "<u4").tobytes(),
+              np.array([len(c) for c in codes], "<u4").tobytes(), b"".join(codes)]
+    return struct.pack("<6Q", *map(len, pieces)) + b"".join(pieces)
 
 
 def _unpack(data: bytes) -> tuple[pa.RecordBatch, np.ndarray]:
     sizes = struct.unpack_from("<6Q", data)
     ends = 48 + np.cumsum(sizes)
     docs_part, *arrays, codes = [data[end - size: end] for size, end in zip(sizes, ends, strict=True)]
-    symbols, counts, sums, lengths = (np.frombuffer(a, "<u4").astype(np.int64) for a in arrays)
+    arrays[:2] = map(zlib.decompress, arrays[:2])
+    gaps, counts, sums, lengths = (np.frombuffer(a, "<u4").astype(np.int64) for a in arrays)
+    symbols = np.cumsum(gaps)
     stops = np.cumsum(lengths)
     ids = symbols[decode([codes[b - n: b] for n, b in zip(lengths, stops, strict=True)], int(counts.sum()),
                          Frequencies(symbols, counts), BLOCK)]

@@ -15,7 +15,7 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models
 
 from basketry.llm import language_model, mixing, preferences, token_ids, warc
 from basketry.llm.range_coder import Frequencies, decode, encode
@@ -74,6 +74,14 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, tmp_path, monkeypatch)
     assert token_ids.read_ids(empty, f"{tmp_path}/none").count() == 0
 
 
+def test_a_tokenizer_that_joins_words_is_refused(spark, tmp_path):
+    joining = Tokenizer(models.WordLevel({"one two": 0, "one": 1, "two": 2, "?": 3}, unk_token="?"))
+    joining.save(f"{tmp_path}/joining.json")
+    docs = spark.createDataFrame([(1, "one two", "s", "z")], DOCS)
+    with pytest.raises(Exception, match="cross white space"):
+        token_ids.write_ids(docs, f"{tmp_path}/joining.json", str(tmp_path))
+
+
 def test_mix_meets_its_targets(spark):
     rng = random.Random(1)
     docs = [(i, "w " * rng.randrange(1, 60), source, "z") for i, source in enumerate(["b"] * 900 + ["a"] * 300 + ["É"] * 200 + [None] * 100)]
