@@ -1,7 +1,9 @@
 """From raw documents to token files: reject, deduplicate, decontaminate, mix, encode.
 
 Each stage takes (spark, docs, data_dir) and works on all documents that the one
-before it kept; all but the last return the columns of ``documents``.
+before it kept; all but the last return the columns of ``documents``.  ``docs`` is
+a table of saved files: rows are told apart by their place in them, so rows
+without an id and rows that repeat one are treated like all others.
 """
 
 from __future__ import annotations
@@ -10,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.llm import decontaminate, jobs, mixing, near_dup, quality
-from basketry.llm.common import sized, table
+from basketry.llm.common import numbered_rows, sized, table
 from basketry.session import freeze, scratch_path
 
 
@@ -21,16 +23,23 @@ def accept(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of every class of copies, and those without an id."""
-    classes = near_dup.near_duplicate_classes(docs)
-    copies = freeze(classes.where("doc_id <> class_id").select("doc_id").distinct())
-    return docs.join(sized(copies), "doc_id", "left_anti").select(docs.columns)
+    """Keep the first document of every class of copies."""
+    rows = numbered_rows(docs)
+    classes = near_dup.near_duplicate_classes(rows.select(F.col("row").alias("doc_id"), "doc.text"))
+    return _without(rows, classes.where("doc_id <> class_id"))
 
 
 def remove_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item."""
-    leaks = freeze(decontaminate.find_leaks(docs, table(spark, data_dir, "benchmark")).select("doc_id").distinct())
-    return docs.join(sized(leaks), "doc_id", "left_anti").select(docs.columns)
+    rows = numbered_rows(docs)
+    texts = rows.select(F.col("row").alias("doc_id"), "doc.text")
+    return _without(rows, decontaminate.find_leaks(texts, table(spark, data_dir, "benchmark")))
+
+
+def _without(rows: DataFrame, found: DataFrame) -> DataFrame:
+    """The documents of all rows but those in ``found`` (doc_id)."""
+    out = freeze(found.select(F.col("doc_id").alias("row")).distinct())
+    return rows.join(sized(out), "row", "left_anti").select("doc.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -39,8 +48,8 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Write the token files; returns where each document starts, its length and checksum."""
-    return jobs.encoded(spark, docs)
+    """Write the token files in the order of the mix; returns where each document starts, its length and checksum."""
+    return jobs.encoded(spark, numbered_rows(docs).select("row", "doc.doc_id", "doc.text"), order="row")
 
 
 STAGES = [
