@@ -12,10 +12,9 @@ unrepeated shingles is the plain Jaccard similarity, reaches a threshold.
    are one text from here on, whatever their number.
 3. In every bucket each text is paired with one centre, the text with the most
    company over all its buckets.  Verified pairs are joined into classes.
-4. Only texts that are not in their centre's class are then compared with the
-   rest of the bucket, by sketch first, so texts that only resemble a less central
-   copy are found.  The closest pairs are verified first and their classes joined,
-   which spares most others, until no pair that may be similar lies in two classes.
+4. In buckets that still hold texts of several classes, sketches of their shingles
+   find the pairs that may be near copies.  Each text's closest one is verified and
+   classes are joined, as long as most of these are; then every pair that is left.
 """
 
 from __future__ import annotations
@@ -27,44 +26,39 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketry.llm import differences
 from basketry.llm.common import sized, words
 from basketry.llm.components import connected_components
 from basketry.session import freeze
 
 SHINGLE = 5
 BANDS, ROWS = 25, 5  # similarity 0.8 shares a bucket with probability 0.99995, 0.2 with 0.008
-REGISTERS = 128
+REGISTERS = BANDS * ROWS
 WORDS_AT_ONCE = 1 << 18
-# Of 128 two-bit register marks, texts of similarity 0.8 differ in 19 on average, with a deviation of 4.
-MARKS_APART = (20, 24, 28, 32, 36)
-RUN = 256
-LISTED = 6  # times that a stray pair is listed: from both sides, in three or more of the buckets
 
 
-def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, pairs_at_once: int = 100_000) -> DataFrame:
+def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """(doc_id, class_id, links) for every row of ``docs`` (doc_id, text).
 
     ``class_id`` is the smallest doc_id of the document's class and ``links``
     the number of verified links its text has to different texts.  Exact copies
     are always of one class.  A text of one to four words is a single shingle.
     Null and blank texts have no shingles and stand alone, as do rows with a
-    null doc_id, whose class is null.  About ``pairs_at_once`` pairs, or one per
-    text if that is more, are verified before classes are joined again; the
-    number changes the work, not which texts are found alike.
+    null doc_id, whose class is null.
     """
     docs = docs.select("doc_id", "text")
     sketched = docs.select("doc_id", F.md5("text").alias("digest"), _word_hashes().alias("words"))
     sketches = freeze(sketched.mapInArrow(
-        _sketch, "doc_id long, digest string, bands array<long>, marks array<long>"))
+        _sketch, "doc_id long, digest string, bands array<long>"))
     texts = sketches.where("doc_id is not null and size(bands) > 0")
     firsts = freeze(texts.groupBy("digest").agg(
-        F.min("doc_id").alias("id"), F.min(F.struct("bands", "marks")).alias("s")).select("digest", "id", "s.*"))
+        F.min("doc_id").alias("id"), F.min("bands").alias("bands")))
 
     buckets = _buckets(firsts)
     near = buckets.where("id <> centre").select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct()
-    links = _verified(docs, near, threshold)
+    links = _verified(docs, freeze(near), threshold)
     links = freeze(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    links, labels = _with_strays(docs, buckets, firsts, links, threshold, max(pairs_at_once, firsts.count()))
+    links, labels = _with_strays(docs, buckets, links, threshold)
 
     degree = links.select("a").union(links.select("b")).groupBy(F.col("a").alias("id")).agg(F.count("*").alias("links"))
     classes = (firsts.select("digest", "id").join(labels, "id", "left").join(degree, "id", "left")
@@ -82,94 +76,58 @@ def _word_hashes() -> Column:
 
 
 def _buckets(firsts: DataFrame) -> DataFrame:
-    """(bucket, n, id, centre) for every text in a bucket that holds more than one."""
+    """(bucket, id, centre) for every text in a bucket that holds more than one."""
     rows = firsts.select("id", F.explode("bands").alias("bucket"))
     shared = freeze(rows.join(rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "bucket"))
     company = shared.groupBy("id").agg(F.sum("n").alias("company"))
     centres = (shared.join(company, "id").groupBy("bucket")
                .agg(F.max_by("id", F.struct("company", -F.col("id"))).alias("centre")))
-    return freeze(shared.select("bucket", "n", "id").join(centres, "bucket"))
+    return freeze(shared.select("bucket", "id").join(centres, "bucket"))
 
 
-def _with_strays(docs: DataFrame, buckets: DataFrame, firsts: DataFrame, links: DataFrame, threshold: float,
-                 at_once: int) -> tuple[DataFrame, DataFrame]:
+def _with_strays(docs: DataFrame, buckets: DataFrame, links: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
     """All links, and the classes they make, once no pair that may be similar is left untested between two classes.
 
-    Pairs are taken by how far their sketches are apart, as many distances at a
-    time as hold ``at_once`` pairs.  A single distance with more is dealt into
-    shares by a hash of the pair, and classes are joined after each share.
+    Only buckets with texts of several classes are carried from round to round,
+    and a round joins the classes that it links, not the texts in them.
     """
-    labels, tested = connected_components(links), -1
-    while tested < MARKS_APART[-1]:
-        finds = _strays(buckets, firsts, labels, tested)
-        further = [most for most in MARKS_APART if most > tested]
-        counts = finds.agg(*[F.sum(F.size(F.filter("near", lambda x, most=most: x["apart"] <= most))) for most in further]).first()
-        if not counts[-1]:
+    labels = connected_components(links)
+    mixed = _mixed_buckets(buckets.join(labels, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("class")))
+    sketches = freeze(differences.sketch(_shingle_bags(docs, mixed.select("id").distinct())))
+    every = False
+    while not mixed.isEmpty():
+        pairs = freeze(differences.likely_pairs(mixed, sketches, threshold, every))
+        found = _verified(docs, pairs, threshold)
+        links = freeze(links.union(found))
+        if every:
             break
-        fitting = [k for k, n in enumerate(counts) if n <= LISTED * at_once]
-        k = fitting[-1] if fitting else 0
-        shares = max(1, -(-counts[k] // (LISTED * at_once)))
-        for share in range(shares):
-            if share:
-                finds = _strays(buckets, firsts, labels, tested)
-            found = _verified(docs, _pairs(finds, further[k], share, shares), threshold)
-            if not found.isEmpty():
-                links = freeze(links.union(found))
-                labels = connected_components(links)
-        tested = further[k]
-    return links, labels
-
-
-def _strays(buckets: DataFrame, firsts: DataFrame, labels: DataFrame, tested: int) -> DataFrame:
-    """(id, near) for texts outside their centre's class: what their buckets hold outside their own.
-
-    The bucket's texts are packed into runs, and each stray's sketch is compared
-    with a whole run at once, so that only pairs that may be similar, and are
-    more than ``tested`` marks apart, are ever listed.
-    """
-    label = lambda key, name: labels.select(F.col("id").alias(key), F.col("component").alias(name))
-    named = (buckets.join(label("id", "c"), "id", "left").join(label("centre", "cc"), "centre", "left")
-             .select("bucket", "n", "id", F.coalesce("c", "id").alias("class"),
-                     F.coalesce("cc", "centre").alias("centre_class")))
-    stray = F.col("class") != F.col("centre_class")
-    open_buckets = named.where(stray).select("bucket").distinct()
-    named = freeze(named.join(open_buckets, "bucket").join(firsts.select("id", "marks"), "id"))
-    run = F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / RUN))
-    runs = named.groupBy("bucket", run.alias("run")).agg(F.collect_list(F.struct("id", "class", "marks")).alias("run_of"))
-    others = F.filter("run_of", lambda x: x["class"] != F.col("class"))
-    apart = F.transform(others, lambda x: F.struct(_apart(F.col("marks"), x["marks"]).alias("apart"), x["id"].alias("id")))
-    near = F.filter(apart, lambda x: (x["apart"] > tested) & (x["apart"] <= MARKS_APART[-1]))
-    return named.where(stray).join(runs, "bucket").select("id", near.alias("near"))
-
-
-def _pairs(finds: DataFrame, most: int, share: int, shares: int) -> DataFrame:
-    """One share of the pairs (a, b) that are at most ``most`` marks apart."""
-    dealt = lambda x: F.pmod(F.xxhash64(F.least("id", x["id"]), F.greatest("id", x["id"])), F.lit(shares)) == share
-    near = F.filter("near", lambda x: (x["apart"] <= most) & dealt(x))
-    # The same pair turns up in several of a stray's 25 buckets, so each stray's finds are merged first.
-    found = (finds.select("id", F.transform(near, lambda x: x["id"]).alias("near"))
-             .groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near")))
-    return (found.select(F.col("id").alias("a"), F.explode("near").alias("b"))
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-
-
-def _apart(a: Column, b: Column) -> Column:
-    """How many of 128 two-bit marks differ."""
-    return sum((F.bit_count(_either_bit(a[i].bitwiseXOR(b[i]))) for i in range(4)), F.lit(0))
-
-
-def _either_bit(x: Column) -> Column:
-    """Of every two bits of a long, one that tells whether either is set."""
-    return x.bitwiseOR(F.shiftrightunsigned(x, 1)).bitwiseAND(F.lit(0x5555555555555555))
+        every = 2 * found.count() < pairs.count()  # else few classes are left to join after a few rounds
+        if not found.isEmpty():
+            of = lambda end: mixed.select(F.col("id").alias(end), F.col("class").alias(f"class_{end}")).distinct()
+            joined = connected_components(found.join(of("a"), "a").join(of("b"), "b").select(
+                F.col("class_a").alias("a"), F.col("class_b").alias("b"))).withColumnRenamed("id", "class")
+            mixed = _mixed_buckets(mixed.join(joined, "class", "left").select(
+                "bucket", "id", F.coalesce("component", "class").alias("class")))
+    return links, connected_components(links)
+
+
+def _mixed_buckets(classed: DataFrame) -> DataFrame:
+    """The rows (bucket, id, class) of the buckets that hold more than one class."""
+    several = classed.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+    return freeze(classed.join(several.select("bucket"), "bucket"))
+
+
+def _shingle_bags(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """(id, shingles, counts) of the texts with these ids."""
+    ids = freeze(ids.select(F.col(ids.columns[0]).alias("doc_id")))
+    return (docs.where("doc_id is not null").join(sized(ids), "doc_id", "leftsemi")
+            .select("doc_id", _word_hashes().alias("words")).dropDuplicates(["doc_id"])
+            .mapInArrow(_bags, "id long, shingles array<long>, counts array<int>"))
 
 
 def _verified(docs: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
-    """The pairs (a, b) whose exact similarity reaches the threshold."""
-    pairs = freeze(pairs)
-    ids = freeze(pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "doc_id"))
-    bags = (docs.where("doc_id is not null").join(sized(ids), "doc_id", "leftsemi")
-            .select("doc_id", _word_hashes().alias("words")).dropDuplicates(["doc_id"])
-            .mapInArrow(_bags, "id long, shingles array<long>, counts array<int>"))
+    """The pairs (a, b), of a saved table, whose exact similarity reaches the threshold."""
+    bags = _shingle_bags(docs, pairs.select("a").union(pairs.select("b")).distinct())
     side = lambda end: bags.select(F.col("id").alias(end), F.struct("shingles", "counts").alias(f"bag_{end}"))
     both = pairs.join(side("b"), "b").join(side("a"), "a").select(
         "a", "b", "bag_a.shingles", "bag_a.counts", F.col("bag_b.shingles").alias("shingles_b"),
@@ -243,7 +201,7 @@ def _mixed(x: np.ndarray) -> np.ndarray:
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Band keys and register marks of each text; empty lists for a text without words."""
+    """The band keys of each text; an empty list for a text without words."""
     for batch in batches:
         start = 0
         lengths = np.diff(batch.column("words").offsets.to_numpy())
@@ -251,10 +209,8 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             n = max(1, int(np.searchsorted(np.cumsum(lengths[start:]), WORDS_AT_ONCE, side="right")))
             part = batch.slice(start, n)
             start += n
-            bands, marks = _banded(_registers(part.column("words")))
-            full = lengths[start - n: start] > 0
-            yield pa.record_batch([part.column("doc_id"), part.column("digest"),
-                                   _lists(bands, full), _lists(marks, full)], ["doc_id", "digest", "bands", "marks"])
+            bands = _lists(_banded(_registers(part.column("words"))), lengths[start - n: start] > 0)
+            yield pa.record_batch([part.column("doc_id"), part.column("digest"), bands], ["doc_id", "digest", "bands"])
 
 
 def _lists(rows: np.ndarray, full: np.ndarray) -> pa.Array:
@@ -295,10 +251,9 @@ def _registers(texts: pa.ListArray) -> np.ndarray:
     return first.reshape(-1, REGISTERS)
 
 
-def _banded(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A key per band of registers, and two bits per register packed into four longs."""
+def _banded(first: np.ndarray) -> np.ndarray:
+    """A key for each band of registers."""
     keys = np.zeros((len(first), BANDS), np.uint64)
     for r in range(ROWS):
         keys = _mixed(keys + first[:, r: BANDS * ROWS: ROWS] + np.arange(BANDS, dtype=np.uint64))
-    bits = (_mixed(first) & np.uint64(3)).reshape(len(first), 4, 32) << (np.arange(32, dtype=np.uint64) * np.uint64(2))
-    return keys, np.bitwise_or.reduce(bits, axis=2)
+    return keys

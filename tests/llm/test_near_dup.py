@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from basketry.llm import differences
 from basketry.llm.components import connected_components
 from basketry.llm.near_dup import near_duplicate_classes, similarity
 
@@ -110,3 +111,26 @@ def test_components_of_long_paths(spark):
     links = [(i, i + 1) for i in range(60)] + [(100, 102), (102, 101), (200, 200)]
     got = {r["id"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {i: 0 for i in range(61)} | {100: 100, 101: 100, 102: 100}
+
+
+def test_sketches_rule_out_no_near_copy(spark):
+    """Every pair of random bags, many with shingles that recur, that reaches the threshold is a likely pair."""
+    rng = random.Random(8)
+    bags = []
+    for _ in range(40):
+        size, often = rng.choice([5, 40, 120]), rng.choice([1, 1, 4, 60])
+        base = {rng.getrandbits(62): often if rng.random() < 0.03 else 1 for _ in range(size)}
+        for edits in (0, size // 20, size // 12, size // 10, size // 8, size // 5, size // 2):
+            changed = dict(base)
+            for key in rng.sample(list(base), edits):
+                changed[rng.getrandbits(62)] = changed.pop(key) if rng.random() < 0.5 else 1
+            bags.append(changed)
+    rows = [(i, sorted(b), [b[k] for k in sorted(b)] if max(b.values()) > 1 else []) for i, b in enumerate(bags)]
+    sketches = differences.sketch(spark.createDataFrame(rows, "id long, shingles array<long>, counts array<int>"))
+    grouped = spark.createDataFrame([(1, i, i) for i in range(len(bags))], "bucket long, id long, class long")
+    found = {(r.a, r.b) for r in differences.likely_pairs(grouped, sketches, 0.8, True).collect()}
+    closest = {(r.a, r.b) for r in differences.likely_pairs(grouped, sketches, 0.8, False).collect()}
+    alike = {(i, j) for j in range(len(bags)) for i in range(j) if bags[i].keys() & bags[j].keys()
+             and _plain_similarity(Counter(bags[i]), Counter(bags[j])) >= 0.8}
+    assert len(alike) > 60 and alike <= found and len(found) < 3 * len(alike)
+    assert closest <= found and {i for pair in found for i in pair} == {i for pair in closest for i in pair}
