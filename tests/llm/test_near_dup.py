@@ -132,5 +132,7 @@ def test_sketches_rule_out_no_near_copy(spark):
     closest = {(r.a, r.b) for r in differences.likely_pairs(grouped, sketches, 0.8, False).collect()}
     alike = {(i, j) for j in range(len(bags)) for i in range(j) if bags[i].keys() & bags[j].keys()
              and _plain_similarity(Counter(bags[i]), Counter(bags[j])) >= 0.8}
-    assert len(alike) > 60 and alike <= found and len(found) < 3 * len(alike)
+    once = {i for i, bag in enumerate(bags) if max(bag.values()) == 1}
+    among = lambda pairs: sum(a in once and b in once for a, b in pairs)
+    assert len(alike) > 60 and alike <= found and among(found) < 1.5 * among(alike)
     assert closest <= found and {i for pair in found for i in pair} == {i for pair in closest for i in pair}
