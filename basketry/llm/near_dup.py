@@ -101,7 +101,7 @@ def _with_strays(docs: DataFrame, buckets: DataFrame, links: DataFrame, threshol
         links = freeze(links.union(found))
         if every:
             break
-        every = 2 * found.count() < pairs.count()  # else few classes are left to join after a few rounds
+        every = 2 * found.count() <= pairs.count()  # else few classes are left to join after a few rounds
         if not found.isEmpty():
             of = lambda end: mixed.select(F.col("id").alias(end), F.col("class").alias(f"class_{end}")).distinct()
             joined = connected_components(found.join(of("a"), "a").join(of("b"), "b").select(

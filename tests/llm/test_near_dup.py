@@ -136,3 +136,10 @@ def test_sketches_rule_out_no_near_copy(spark):
     among = lambda pairs: sum(a in once and b in once for a, b in pairs)
     assert len(alike) > 60 and alike <= found and among(found) < 1.5 * among(alike)
     assert closest <= found and {i for pair in found for i in pair} == {i for pair in closest for i in pair}
+
+
+def test_texts_that_share_a_bucket_but_are_not_alike_end_the_search(spark):
+    bag = " ".join(f"w{i}" for i in range(40))
+    docs = [(i, f"{bag} " + " ".join(f"x{i}-{j}" for j in range(22)), "s", "w") for i in range(30)]
+    got = near_duplicate_classes(spark.createDataFrame(docs, DOCS)).collect()
+    assert all(r["doc_id"] == r["class_id"] for r in got) and len(got) == 30
