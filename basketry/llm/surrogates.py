@@ -1,9 +1,10 @@
 """Replace personal data by surrogates of the same type, format, script and gender.
 
-Every entity of the corpus gets one surrogate, drawn from a keyed hash, so the
-same person, address or number reads the same wherever it occurs and in
-whatever notation.  A surrogate that two entities share, or that is itself an
-entity of the corpus, is drawn again until all are distinct.
+A mail address, number, network address or token is moved by a keyed permutation
+of its own format, so that two of them never share a surrogate and none stays as
+it is, however crowded the format.  A name gets made-up syllables, one for all
+texts; a made-up name that two names share, or that is a real name of the corpus,
+is drawn again with one more syllable until all are distinct.
 """
 
 from __future__ import annotations
@@ -12,13 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry.llm.common import let, sized, whole_row
-from basketry.session import freeze
+from basketry.session import BROADCAST_ROW_LIMIT, freeze
 
 LETTER = r"\p{L}\p{N}_"
 # Forms of address in front of a name, by the gender that they state.
 FEMALE = ["Mrs", "Ms", "Miss", "Frau", "Señora", "Madame", "Госпожа"]
 MALE = ["Mr", "Sir", "Herr", "Señor", "Monsieur", "Господин"]
-TITLE = "|".join([*FEMALE, *MALE])
+TITLE = rf"(?:{'|'.join([*FEMALE, *MALE])})\.? "
 # Syllables that made-up names are built from, by script; female names end in the last one given.
 SYLLABLES = {"latin": (["bel", "dor", "fen", "gar", "hol", "kas", "lin", "mar", "nel", "ros", "tam", "vik"], "a"),
              "cyrillic": (["бел", "дор", "вен", "гар", "хол", "кас", "лин", "мар", "нел", "рос", "там", "вик"], "а")}
@@ -33,128 +34,162 @@ PATTERN = rf"(?<![{LETTER}.+-])(?:" + "|".join([
     rf"\d{{4}}[ -]\d{{4}}[ -]\d{{4}}[ -]\d{{1,7}}(?![{LETTER}])",                        # payment card in groups
     rf"\d{{9,19}}(?![{LETTER}])",                                                        # card, account or identity number
     rf"(?=[a-fA-F]*\d)[0-9a-fA-F]{{32,}}(?![{LETTER}])",                                 # access token
-    rf"(?:{TITLE})\.? \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?",                           # name after a form of address
+    rf"{TITLE}\p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?",                                   # name after a form of address
 ]) + ")"
+WORD = r"\p{Lu}\p{L}+"
+WITH_WORDS = rf"{PATTERN}|(?<![{LETTER}]){WORD}"  # also any capitalised word, as it may repeat a name
+# First and last sign of the runs of signs that a permutation stays in: digits and lower-case letters by script.
+SIGNS = ["09", "az", "ßö", "øÿ", "αω", "ая", "ѐџ", "את", "ءي", "अह", "กฮ", "ぁゖ", "ァヺ", "一鿿", "가힣"]
+SIGNS = [(ord(first), ord(last)) for first, last in SIGNS]
+HEXADECIMAL = [(ord("0"), ord("9")), (ord("a"), ord("f"))]
+OCTETS = [(1, 9), (10, 99), (100, 255), (256, 999)]
+STEPS = [1, 2, 3, 4]
 
 
 def replace_entities(docs: DataFrame, key: str) -> DataFrame:
     """Rewrite every text; returns ``doc`` (the row as it was), ``text`` and ``n_entities``.
 
     The secret ``key`` decides the surrogates, so tables rewritten with one key
-    stay linkable.  Texts without entities are returned as they are, null as
-    null.  Repeated texts are rewritten alike.
+    stay linkable.  First and family names are replaced each by its own surrogate,
+    also where they recur in the text without a form of address; the first form of
+    address beside a name decides its gender in that text.  Texts without entities
+    are returned as they are, null as null.  Repeated texts are rewritten alike.
     """
-    texts = docs.select(F.md5("text").alias("digest"), _mentions("text").alias("found"))
-    mentions = freeze(texts.where("size(found) > 0").groupBy("digest").agg(F.first("found").alias("found"))
-                      .select("digest", F.posexplode("found").alias("at", "mention"))
-                      .withColumn("kind", _kind(F.col("mention")))
-                      .withColumn("entity", _entity(F.col("mention"), F.col("kind"))))
-    table = surrogate_table(mentions.select("kind", "entity").distinct(), key)
-    written = mentions.join(table, ["kind", "entity"]).select(
-        "digest", "at", _in_format(F.col("mention"), F.col("kind"), F.col("surrogate")).alias("new"))
-    written = freeze(written.groupBy("digest").agg(F.transform(
-        F.sort_array(F.collect_list(F.struct("at", "new"))), lambda x: x["new"]).alias("new")))
+    names = _names_by_text(docs, key)
     rows = docs.select(whole_row(docs, "doc"), F.col("text"), F.md5("text").alias("digest"))
-    joined = rows.join(sized(written, 100_000), "digest", "left")
-    between = F.split("text", PATTERN, -1)
-    text = let(between, lambda parts: F.array_join(F.transform(
-        parts, lambda part, i: F.concat(part, F.coalesce(F.get("new", i), F.lit("")))), ""))
-    return joined.select("doc", F.when(F.col("new").isNull(), F.col("text")).otherwise(text).alias("text"),
-                         F.coalesce(F.size("new"), F.lit(0)).alias("n_entities"))
-
-
-def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
-    """(kind, entity, surrogate) for distinct entities, all surrogates of a kind distinct and none an entity."""
-    drawn = freeze(entities.withColumn("draw", F.lit(0)).withColumn("surrogate", _draw(key)))
+    pattern = F.when(F.col("names").isNull(), PATTERN).otherwise(WITH_WORDS)
+    found = F.regexp_extract_all(F.coalesce("text", F.lit("")), pattern, F.lit(0))
+    rows = rows.join(names, "digest", "left").select("doc", "text", pattern.alias("pattern"), let(found, lambda all_found: F.struct(
+        all_found.alias("old"), F.transform(all_found, lambda m: _replaced(m, F.col("names"), key)).alias("new"))).alias("found"))
+    text = F.array_join(F.transform(F.split("text", F.col("pattern"), -1), lambda part, i: F.concat(
+        part, F.coalesce(F.get("found.new", i), F.lit("")))), "")
+    changed = F.filter("found.new", lambda new, i: new != F.get("found.old", i))
+    return rows.select("doc", F.when(F.size("found.old") == 0, F.col("text")).otherwise(text).alias("text"),
+                       F.size(changed).alias("n_entities"))
+
+
+def _names_by_text(docs: DataFrame, key: str) -> DataFrame:
+    """(digest, names): for every text with a form of address, a map from each name to what replaces it."""
+    mentions = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(PATTERN), F.lit(0))
+    titled = docs.select(F.md5("text").alias("digest"), F.filter(mentions, lambda m: m.rlike(f"^{TITLE}")).alias("found"))
+    titled = (titled.where("size(found) > 0").groupBy("digest").agg(F.first("found").alias("found"))
+              .select("digest", F.posexplode("found").alias("at", "mention")))
+    gender = F.when(F.col("mention").rlike(rf"^(?:{'|'.join(FEMALE)})\.? "), "female ").otherwise("male ")
+    script = F.when(F.col("name").rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
+    named = freeze(titled.select("digest", "at", "mention", F.explode(F.split(_untitled(F.col("mention")), " ")).alias("name"))
+                   .groupBy("digest", "name").agg(F.min_by(F.concat(gender, script), "at").alias("kind"))
+                   .withColumn("entity", F.lower("name")))
+    table = surrogate_table(named.select("kind", "entity").distinct(), key)
+    pair = F.struct("name", F.initcap("surrogate"))
+    names = freeze(named.join(sized(table), ["kind", "entity"]).groupBy("digest").agg(
+        F.map_from_entries(F.collect_list(pair)).alias("names")))
+    return F.broadcast(names) if named.count() <= BROADCAST_ROW_LIMIT else names
+
+
+def surrogate_table(names: DataFrame, key: str) -> DataFrame:
+    """(kind, entity, surrogate) for distinct lower-case names, all surrogates distinct and none a name."""
+    drawn = freeze(names.withColumn("draw", F.lit(0)).withColumn("surrogate", _made_up_name(key)))
     while True:
         first = drawn.groupBy("kind", "surrogate").agg(F.min("entity").alias("owner"), F.count("*").alias("n")).where("n > 1")
-        taken = drawn.select("kind", F.col("entity").alias("surrogate"))
+        taken = drawn.select(F.col("entity").alias("surrogate"))
         clash = freeze(
             drawn.join(first, ["kind", "surrogate"]).where("entity <> owner").select("kind", "entity")
-            .union(drawn.join(taken, ["kind", "surrogate"], "leftsemi").select("kind", "entity")).distinct())
+            .union(drawn.join(taken, "surrogate", "leftsemi").select("kind", "entity")).distinct())
         if clash.isEmpty():
             return drawn.select("kind", "entity", "surrogate")
         again = drawn.join(clash.withColumn("clashes", F.lit(1)), ["kind", "entity"], "left").select(
             "kind", "entity", (F.col("draw") + F.coalesce("clashes", F.lit(0))).alias("draw"))
-        drawn = freeze(again.withColumn("surrogate", _draw(key)))
+        drawn = freeze(again.withColumn("surrogate", _made_up_name(key)))
 
 
-def _mentions(text: str) -> Column:
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PATTERN), F.lit(0))
+def _made_up_name(key: str) -> Column:
+    """Three syllables, and one more for every ``draw``, picked by a keyed hash of the name."""
+    def built(seed: Column, script: str) -> Column:
+        parts, female = SYLLABLES[script]
+        parts = F.array(*map(F.lit, parts))
+        name = F.transform(F.sequence(F.lit(0), F.col("draw") + 2), lambda i: F.get(parts, F.pmod(_number(seed, i), F.size(parts))))
+        return F.concat(F.array_join(name, ""), F.when(F.col("kind").startswith("female"), female).otherwise(""))
+    seed = F.sha2(F.concat_ws("|", F.lit(key), "kind", "entity", "draw"), 512)
+    return let(seed, lambda s: F.when(F.col("kind").endswith("cyrillic"), built(s, "cyrillic")).otherwise(built(s, "latin")))
 
 
-def _kind(mention: Column) -> Column:
-    script = F.when(mention.rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
-    return (F.when(mention.contains("@"), "mail").when(mention.rlike(f"^{IP}$"), "ip")
-            .when(mention.rlike(rf"^(?:{'|'.join(FEMALE)})\.? "), F.concat(F.lit("female "), script))
-            .when(mention.rlike(rf"^(?:{'|'.join(MALE)})\.? "), F.concat(F.lit("male "), script))
-            .when(mention.rlike(r"^[0-9a-fA-F]{32,}$"), "token").otherwise("number"))
+def _number(seed: Column, i: Column) -> Column:
+    """The i-th of 31 numbers below 65,536 in a hexadecimal hash; they repeat after that."""
+    return F.conv(F.substr(seed, 4 * F.pmod(i, F.lit(31)) + 1, F.lit(4)), 16, 10).cast("int")
 
 
-def _entity(mention: Column, kind: Column) -> Column:
-    """What all notations of an entity have in common: a family name, or a number without its grouping."""
-    bare = F.when(kind.rlike("male"), F.regexp_extract(mention, r"(\p{L}+)$", 1)).when(
-        kind == "number", F.regexp_replace(mention, r"[^\p{L}\p{N}]", "")).otherwise(mention)
-    return F.lower(bare)
+def _untitled(mention: Column) -> Column:
+    return F.regexp_replace(mention, f"^{TITLE}", "")
 
 
-def _draw(key: str) -> Column:
-    """A surrogate for (kind, entity) that changes with every ``draw``."""
-    kind, entity = F.col("kind"), F.col("entity")
-    seed = F.sha2(F.concat_ws("|", F.lit(key), kind, entity, F.col("draw")), 512)
-    at = lambda s, i: F.conv(F.substr(s, F.pmod(2 * i, F.lit(126)) + 1, F.lit(2)), 16, 10).cast("int")
-    pick = lambda s, i, signs: F.substr(F.lit(signs), F.pmod(at(s, i), F.lit(len(signs))) + 1, F.lit(1))
+def _replaced(mention: Column, names: Column, key: str) -> Column:
+    """What is written for a mention; a capitalised word that is no name of the text stays."""
+    known = lambda name: F.coalesce(F.try_element_at(names, name), name)
+    titled = F.concat(F.regexp_extract(mention, f"^{TITLE}", 0),
+                      F.array_join(F.transform(F.split(_untitled(mention), " "), known), " "))
+    return (F.when(mention.rlike(f"^{WORD}$"), known(mention)).when(mention.rlike(f"^{TITLE}"), titled)
+            .otherwise(_permuted(mention, key)))
 
-    def signs(s: Column) -> Column:
-        def sign(c: Column, i: Column) -> Column:
-            leads = (kind == "ip") & (F.coalesce(F.get(F.split(entity, ""), i - 1), F.lit(".")) == ".")
-            of_three = F.substr(entity, i + 1, F.lit(3)).rlike(r"^\d{3}$")
-            return (F.when(leads & of_three, "1").when(leads, pick(s, i, "123456789"))
-                    .when(c.rlike(r"\d"), pick(s, i, "0123456789"))
-                    .when((kind == "token") & c.rlike("[a-f]"), pick(s, i, "abcdef"))
-                    .when(c.rlike(r"\p{IsCyrillic}"), pick(s, i, "абвгдежзиклмнопрстуф"))
-                    .when(c.rlike(r"\p{L}"), pick(s, i, "abcdefghijklmnopqrstuvwxyz")).otherwise(c))
-        return F.array_join(F.transform(F.split(entity, ""), sign), "")
 
-    def name(s: Column) -> Column:
-        def words(script: str) -> Column:
-            parts, female = SYLLABLES[script]
-            part = lambda i: F.get(F.array(*map(F.lit, parts)), F.pmod(at(s, F.lit(i)), F.lit(len(parts))))
-            end = F.when(kind.startswith("female"), female).otherwise("")
-            return F.concat(F.initcap(F.concat(part(0), part(1), end)), F.lit(" "),
-                            F.initcap(F.concat(*[part(i) for i in range(2, 7)], end)))
-        return F.when(kind.endswith("cyrillic"), words("cyrillic")).otherwise(words("latin"))
+def _permuted(mention: Column, key: str) -> Column:
+    """Another address, number or token of the same format, in the mention's notation.
 
-    mail = lambda s: F.concat(F.regexp_extract(signs(s), r"^([^@]*@[^.]*)", 1), F.lit(".example.com"))
-    return let(seed, lambda s: F.when(kind == "mail", mail(s)).when(kind.rlike("male"), name(s))
-               .when((kind == "number") & _luhn(entity), _with_check_digit(signs(s))).otherwise(signs(s)))
+    Notations of one entity give notations of one surrogate.  Numbers as long as
+    those of payment cards keep their check digit right, or as wrong as it was.
+    """
+    def number(entity: Column) -> Column:
+        body = F.substr(entity, F.lit(1), F.length(entity) - 1)
+        checked = let(_moved_signs(body, SIGNS, key), lambda b: F.concat(b, F.pmod(
+            _luhn_sum(entity) - _luhn_sum(F.concat(b, F.lit("0"))), F.lit(10)).cast("string")))
+        return F.when(entity.rlike(r"^\d{13,19}$"), checked).otherwise(_moved_signs(entity, SIGNS, key))
 
+    def grouped(signs: Column) -> Column:
+        before = lambda i: F.length(F.regexp_replace(F.substr(mention, F.lit(1), i), r"[^\p{L}\p{N}]", ""))
+        return F.array_join(F.transform(F.split(mention, ""), lambda c, i: F.when(
+            c.rlike(r"[\p{L}\p{N}]"), F.substr(signs, before(i) + 1, F.lit(1))).otherwise(c)), "")
 
-def _luhn_sum(digits: Column) -> Column:
-    """The weighted digit sum that payment card numbers make a multiple of ten."""
-    def value(d: Column, i: Column) -> Column:
-        n = d.cast("int") * F.when(F.pmod(i, F.lit(2)) == 1, 2).otherwise(1)
-        return F.when(n > 9, n - 9).otherwise(n)
-    return F.aggregate(F.transform(F.split(F.reverse(digits), ""), value), F.lit(0), lambda a, b: a + b)
+    octets = F.transform(F.split(mention, r"\."), lambda octet: octet.cast("int"))
+    bare = F.lower(F.regexp_replace(mention, r"[^\p{L}\p{N}]", ""))
+    new = (F.when(mention.contains("@"), F.concat(_moved_signs(F.lower(mention), SIGNS, key), F.lit(".example.com")))
+           .when(mention.rlike(f"^{IP}$"), F.array_join(_moved(octets, OCTETS, key).cast("array<string>"), "."))
+           .when(mention.rlike(r"^[0-9a-fA-F]{32,}$"), _moved_signs(F.lower(mention), HEXADECIMAL, key))
+           .otherwise(let(let(bare, number), grouped)))
+    return F.when(mention.rlike(r"\p{Lu}") & ~mention.rlike(r"\p{Ll}"), F.upper(new)).otherwise(new)
 
 
-def _luhn(number: Column) -> Column:
-    return number.rlike(r"^\d{13,19}$") & (F.pmod(_luhn_sum(number), F.lit(10)) == 0)
+def _moved_signs(text: Column, ranges: list[tuple[int, int]], key: str) -> Column:
+    codes = _moved(F.transform(F.split(text, ""), F.ascii), ranges, key)
+    return F.decode(F.unhex(F.array_join(F.transform(codes, lambda c: F.lpad(F.hex(c), 8, "0")), "")), "UTF-32")
 
 
-def _with_check_digit(number: Column) -> Column:
-    body = F.substr(number, F.lit(1), F.length(number) - 1)
-    return let(body, lambda b: F.concat(b, F.pmod(-_luhn_sum(F.concat(b, F.lit("0"))), F.lit(10)).cast("string")))
+def _moved(codes: Column, ranges: list[tuple[int, int]], key: str) -> Column:
+    """A keyed permutation of number arrays that leaves none as it is; every number stays in its range.
 
+    Each step moves every other number by a hash of those between them, which can be
+    undone.  All numbers then move on by one, and the steps are undone: as moving on
+    by one has no fixed point, neither has the whole.  Numbers outside all ranges stay.
+    """
+    def along(code: Column, by: Column) -> Column:
+        moved = code
+        for first, last in ranges:
+            moved = F.when(code.between(first, last), first + F.pmod(code - first + by, F.lit(last - first + 1))).otherwise(moved)
+        return moved
 
-def _in_format(mention: Column, kind: Column, surrogate: Column) -> Column:
-    """The surrogate in the mention's notation: its grouping, capitals, and form of address."""
-    title = F.regexp_extract(mention, rf"^((?:{TITLE})\.? )", 1)
-    full = mention.rlike(r" \p{L}+ \p{L}+$")
-    name = F.concat(title, F.when(full, surrogate).otherwise(F.substring_index(surrogate, " ", -1)))
-    before = lambda i: F.length(F.regexp_replace(F.substr(mention, F.lit(1), i), r"[^\p{L}\p{N}]", ""))
-    grouped = F.array_join(F.transform(F.split(mention, ""), lambda c, i: F.when(
-        c.rlike(r"[\p{L}\p{N}]"), F.substr(surrogate, before(i) + 1, F.lit(1))).otherwise(c)), "")
-    plain = F.when(kind == "number", grouped).otherwise(surrogate)
-    return F.when(kind.rlike("male"), name).when(
-        mention.rlike(r"\p{Lu}") & ~mention.rlike(r"\p{Ll}"), F.upper(plain)).otherwise(plain)
+    def step(now: Column, number: Column) -> Column:
+        moves = lambda i: F.pmod(i + number, F.lit(2)) == 0
+        others = F.array_join(F.filter(now, lambda _, i: ~moves(i)).cast("array<string>"), ",")
+        seed = F.sha2(F.concat_ws("|", F.lit(key), F.abs(number).cast("string"), others), 512)
+        by = lambda s, i: F.when(number > 0, _number(s, i)).otherwise(-_number(s, i))
+        hashed = let(seed, lambda s: F.transform(now, lambda c, i: F.when(moves(i), along(c, by(s, i))).otherwise(c)))
+        return F.when(number == 0, F.transform(now, lambda c: along(c, F.lit(1)))).otherwise(hashed)
+
+    steps = [*STEPS, 0, *[-number for number in reversed(STEPS)]]
+    return F.aggregate(F.array(*map(F.lit, steps)), codes, step)
+
+
+def _luhn_sum(digits: Column) -> Column:
+    """The weighted digit sum that payment card numbers make a multiple of ten."""
+    def value(d: Column, i: Column) -> Column:
+        n = d.cast("int") * F.when(F.pmod(i, F.lit(2)) == 1, 2).otherwise(1)
+        return F.when(n > 9, n - 9).otherwise(n)
+    return F.aggregate(F.transform(F.split(F.reverse(digits), ""), value), F.lit(0), lambda a, b: a + b)

@@ -110,8 +110,34 @@ def test_surrogates_are_consistent_distinct_and_in_format(spark):
     assert re.search(r"\+\d \(\d{3}\) \d{3}-\d{4}", one) and re.search(r"Господин [А-Я][а-я]+$", two)
 
 
-def test_clashing_surrogates_are_drawn_again(spark):
-    entities = spark.range(95).select(F.lit("number").alias("kind"), F.format_string("%02d", "id").alias("entity"))
-    table = surrogates.surrogate_table(entities.where("id < 40"), "key").collect()
-    assert len({r["surrogate"] for r in table}) == 40
+def test_names_recur_and_stay_apart(spark):
+    texts = [  # made-up people
+        "Mrs Anna Smith came. Anna Smith sat; Smith's hat fell. Annabel and Smithson left.", "Mr John Smith", "Mr Peter Smith",
+        "Anna Smith is not known here.", "Mr Smith met Mr Jones. Jones left Smith."]
+    docs = spark.createDataFrame([(i, t, "s", "w") for i, t in enumerate(texts)], DOCS)
+    got = {r["doc"]["doc_id"]: (r["text"], r["n_entities"]) for r in surrogates.replace_entities(docs, "key").collect()}
+    anna, smith = got[0][0].split()[1:3]
+    assert got[0] == (f"Mrs {anna} {smith} came. {anna} {smith} sat; {smith}'s hat fell. Annabel and Smithson left.", 4)
+    john, peter = got[1][0].split(), got[2][0].split()
+    assert john[1] != peter[1] and john[2] == peter[2] != "Smith"
+    assert got[3] == (texts[3], 0) and got[4][1] == 4
+    assert got[4][0].split()[1] == john[2] == got[4][0].split()[-1].strip(".")
+
+
+def test_a_full_format_still_has_distinct_surrogates(spark):
+    digits = [F.pmod(F.floor(F.col("id") / 9 ** k), F.lit(9)) + 1 for k in range(4)]
+    every = spark.range(9 ** 4).select(F.col("id").alias("doc_id"), F.concat_ws(".", *digits).alias("text"))
+    cards = spark.range(3000).select("id", F.format_string("%04d 0000 0000 0000", "id").alias("text"))  # made-up numbers
+    for docs in (every, cards):
+        rows = surrogates.replace_entities(docs, "key").select("doc.text", F.col("text").alias("new"), "n_entities").collect()
+        assert len({r["new"] for r in rows}) == len(rows) == docs.count()
+        assert all(r["new"] != r["text"] and r["n_entities"] == 1 for r in rows)
+        assert all(re.sub(r"\d", "0", r["new"]) == re.sub(r"\d", "0", r["text"]) for r in rows)
+
+
+def test_clashing_names_are_drawn_again(spark):
+    names = spark.range(3000).select(F.lit("male latin").alias("kind"), F.format_string("name%d", "id").alias("entity"))
+    real = surrogates.surrogate_table(names.limit(5), "key").select("kind", F.col("surrogate").alias("entity"))
+    table = surrogates.surrogate_table(names.union(real), "key").collect()
+    assert len({r["surrogate"] for r in table}) == len(table) == 3005
     assert not {r["surrogate"] for r in table} & {r["entity"] for r in table}
