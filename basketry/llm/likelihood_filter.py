@@ -13,23 +13,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketry.llm.common import SPACES, let, shingle_hashes, whole_row, words
+from basketry.llm.common import SPACES, let, shingle_hashes, sized, whole_row, words
 from basketry.session import freeze
 
 TOKEN = r"\p{L}+|[^\p{L}\s]+"
 WINDOW = 5
 
 
-def judge(docs: DataFrame, trusted: DataFrame, min_ratio: float = -0.1, buckets: int = 1 << 16,
-          max_trusted: int = 50_000) -> DataFrame:
+def judge(docs: DataFrame, trusted: DataFrame, min_ratio: float = -0.1, buckets: int = 1 << 16) -> DataFrame:
     """Judge every document; returns ``doc`` (its whole row), the figures, ``ratio``, ``base_failed`` and ``kept``.
 
-    ``trusted`` lists the doc_id of trusted documents; at most ``max_trusted``
-    of them, the first by a hash of their id, are the target.  ``min_ratio`` is
-    the least mean log ratio (in nats) that is kept.  A null or blank text has
+    ``trusted`` lists the doc_id of trusted documents, which all count towards the
+    target.  ``min_ratio`` is the least mean log ratio (in nats) that is kept.  A null or blank text has
     no words and fails; repeated rows are judged, and counted, each.
     """
-    weights = freeze(_bucket_weights(docs, trusted, buckets, max_trusted))
+    weights = freeze(_bucket_weights(docs, trusted, buckets))
     ratio = let(_ngrams(F.col("text"), buckets), lambda grams: F.aggregate(
         grams, F.lit(0.0), lambda total, g: total + F.get("weights", g)) / F.greatest(F.size(grams), F.lit(1)))
     return (
@@ -82,11 +80,10 @@ def _ngrams(text: Column, buckets: int) -> Column:
         F.transform(F.slice(t, 2, F.greatest(F.size(t) - 1, F.lit(0))), lambda x, i: bucket(F.get(t, i), x))))
 
 
-def _bucket_weights(docs: DataFrame, trusted: DataFrame, buckets: int, max_trusted: int) -> DataFrame:
+def _bucket_weights(docs: DataFrame, trusted: DataFrame, buckets: int) -> DataFrame:
     """One row with an array: each bucket's log probability in trusted documents less that in all."""
-    chosen = (trusted.select(F.col("doc_id").alias("_id")).where("_id is not null").distinct()
-              .orderBy(F.xxhash64("_id"), "_id").limit(max_trusted))
-    grams = (docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("_id"), "left")
+    chosen = freeze(trusted.select(F.col("doc_id").alias("_id")).where("_id is not null").distinct())
+    grams = (docs.select("doc_id", "text").join(sized(chosen), F.col("doc_id") == F.col("_id"), "left")
              .select(F.col("_id").isNotNull().cast("long").alias("is_target"),
                      F.explode(_ngrams(F.col("text"), buckets)).alias("bucket")))
     counts = grams.groupBy("bucket").agg(F.sum("is_target").alias("target"), F.count(F.lit(1)).alias("raw"))
