@@ -6,13 +6,15 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import quote
 
 from pyarrow import fs
 
 
 def opened(uri: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a URI or an absolute local path, and the path in it."""
-    return fs.FileSystem.from_uri(re.sub(r"^file:/+", "/", uri))
+    """The file system of a URI or an absolute local path, and the path in it; neither is escaped."""
+    path = re.sub(r"^file:/+", "/", uri)
+    return fs.FileSystem.from_uri(path if path.startswith("/") else quote(path, safe=":/?&=@,"))
 
 
 @contextmanager

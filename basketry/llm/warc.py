@@ -12,7 +12,9 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import re
 from collections.abc import Iterator
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -69,11 +71,14 @@ def normalise(spark: SparkSession, in_dir: str, out_dir: str) -> DataFrame:
     """Rewrite every gzip archive in ``in_dir`` with one member per record; returns (archive, records).
 
     Each ``<archive>.warc.gz`` gets a ``<archive>.idx`` with a line per record:
-    offset, length and record id, separated by tabs.
+    offset, length and record id, separated by tabs.  ``archive`` is the name of
+    the file it was made from and a hash of its whole path, so that files of one
+    name in several folders stay apart; ``in_dir`` may be a pattern for many folders.
     """
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path in (path for batch in batches for path in batch.column(0).to_pylist()):
-            name = path.rpartition("/")[2].partition(".")[0]
+            name = re.sub(r"(\.warc)?\.gz$", "", path.rpartition("/")[2])
+            name = f"{name}-{hashlib.sha1(path.encode()).hexdigest()[:16]}"
             system, local = opened(path)
             offset, count = 0, 0
             with system.open_input_stream(local, compression=None) as raw, replacing(
@@ -104,7 +109,7 @@ def read_pages(spark: SparkSession, archive_dir: str) -> DataFrame:
                 for row in batch.slice(start, 500).to_pylist():
                     if row["path"] != last:
                         last = row["path"]
-                        system, local = opened(last)
+                        system, local = opened(unquote(last))  # Spark gives the path of a row's file escaped
                         source = system.open_input_file(local)
                     rows.append(_page(gzip.decompress(source.read_at(row["length"], row["offset"]))))
                 yield pa.RecordBatch.from_pylist(rows, PAGE)

@@ -40,6 +40,27 @@ def test_archives_round_trip(spark, tmp_path):
                                "revisit" if i in repeats else "response", repeats.get(i)) for i, _, h in pages)
 
 
+def test_archives_of_like_names_stay_apart(spark, tmp_path):
+    names = ["a b/crawl.2024.warc.gz", "a b/crawl.2025.warc.gz", "a b/x+%20y.gz", "c/crawl.2024.warc.gz", "c/crawl.2024.gz"]
+    for i, name in enumerate(names):
+        frame = spark.createDataFrame([(i, "u", f"page {i}")], "page_id long, url string, html string")
+        warc.write_stream_archives(frame.coalesce(1), f"{tmp_path}/raw {i}")
+        written = next((tmp_path / f"raw {i}").glob("*.gz"))
+        (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / name).write_bytes(written.read_bytes())
+    done = warc.normalise(spark, f"{tmp_path}/in/*", f"{tmp_path}/all out").collect()
+    assert len({r["archive"] for r in done}) == len(names)
+    got = {(r["page_id"], bytes(r["payload"])) for r in warc.read_pages(spark, f"{tmp_path}/all out").collect()}
+    assert got == {(i, f"page {i}".encode()) for i in range(len(names))}
+
+
+def test_empty_table_of_pages(spark, tmp_path):
+    frame = spark.createDataFrame([], "page_id long, url string, html string")
+    warc.write_stream_archives(frame, f"{tmp_path}/in")
+    assert not any(r["records"] for r in warc.normalise(spark, f"{tmp_path}/in", f"{tmp_path}/out").collect())
+    assert warc.read_pages(spark, f"{tmp_path}/out").count() == 0
+
+
 def test_cut_archive_raises(spark, tmp_path):
     os.mkdir(tmp_path / "in")
     (tmp_path / "in" / "a.gz").write_bytes(gzip.compress(b"WARC/1.1\r\nContent-Length: 50\r\n\r\nshort"))  # made up, cut short
