@@ -13,6 +13,7 @@ import struct
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
@@ -176,6 +177,15 @@ def test_text_scores(spark):
     assert language_model.score_texts(docs.limit(0), F.lit(False)).count() == 0
 
 
+def test_mixing_weights_are_learned_from_every_training_text(spark):
+    texts = [f"some words and number {i}" for i in range(700)]
+    tree = language_model._Tree(texts)
+    train = spark.createDataFrame([(t,) for t in texts], "text string").repartition(3)
+    weight, met, right = language_model._fitted(train, tree, language_model._gathered(train, tree))
+    steps = len(tree.steps(language_model._Text(pa.array(texts)))[1])
+    assert met.sum() == steps > right.sum() > 0 and np.isfinite(weight).all()
+
+
 def test_tree_spells_a_distribution():
     """All characters' chances, given any context, add up to one."""
     tree = language_model._Tree(["some letters and more letters"])
