@@ -19,6 +19,9 @@ def line_faults(lines: DataFrame) -> DataFrame:
     blank = lambda c: F.coalesce(strip_outer(c) == "", F.lit(True))
     faulty = {"date_time": parse_day_first("date_time").isNull(), "item": blank("item"), "period_day": blank("period_day"),
               "transaction": F.col("transaction").isNull(), "weekday_weekend": blank("weekday_weekend")}
-    faults = F.array_compact(F.array(*[F.when(wrong, F.lit(name)) for name, wrong in faulty.items()]))
-    return (lines.dropDuplicates(["line_no"]).withColumn("faults", faults)
-            .withColumn("usable", ~F.arrays_overlap("faults", F.array(F.lit("item"), F.lit("transaction")))))
+    # Each set of faults has a number, by which it is looked up in a constant list: that is compiled code, as filtering is not.
+    number = sum((F.when(wrong, 1 << i).otherwise(0) for i, wrong in enumerate(faulty.values())), F.lit(0))
+    sets = [F.array(*[F.lit(name) for i, name in enumerate(faulty) if n >> i & 1]).cast("array<string>")
+            for n in range(1 << len(faulty))]
+    return lines.dropDuplicates(["line_no"]).select(
+        "*", F.get(F.array(*sets), number).alias("faults"), (~faulty["item"] & ~faulty["transaction"]).alias("usable"))

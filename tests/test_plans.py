@@ -26,3 +26,11 @@ def test_till_times_are_not_split(spark):
     assert "split(" not in _plan(lines.repartition(2).select(parse_day_first("date_time")))
     assert [str(r[0]) for r in lines.orderBy("line_no").select(parse_day_first("date_time")).collect()] == [
         "2025-01-06 07:03:00", "2025-01-06 07:03:59", "None", "None"]
+
+
+def test_faults_are_looked_up(spark):
+    found = line_faults(spark.createDataFrame(LINES, TILL_LINE_SCHEMA))
+    assert "lambda" not in _plan(found)
+    assert {r.line_no: (r.faults, r.usable) for r in found.collect()} == {
+        1: ([], True), 2: (["weekday_weekend"], True), 3: (["date_time", "transaction"], False),
+        4: (["date_time", "item", "period_day"], False)}
