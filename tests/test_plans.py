@@ -28,9 +28,25 @@ def test_till_times_are_not_split(spark):
         "2025-01-06 07:03:00", "2025-01-06 07:03:59", "None", "None"]
 
 
+def test_the_time_profile_hashes_lines_instead_of_sorting_them(spark):
+    profile = B.item_time_profile(spark.createDataFrame(LINES, TILL_LINE_SCHEMA))
+    assert re.findall(r"(\w+Aggregate)", _plan(profile))[-1] == "HashAggregate"
+    assert sorted(tuple(r) for r in profile.collect()) == [("Cake", "night", "weekend"), ("Tea", "night", None)]
+
+
 def test_faults_are_looked_up(spark):
     found = line_faults(spark.createDataFrame(LINES, TILL_LINE_SCHEMA))
     assert "lambda" not in _plan(found)
     assert {r.line_no: (r.faults, r.usable) for r in found.collect()} == {
         1: ([], True), 2: (["weekday_weekend"], True), 3: (["date_time", "transaction"], False),
         4: (["date_time", "item", "period_day"], False)}
+
+
+def test_examples_meet_their_basket_by_its_id_alone(spark):
+    baskets = spark.createDataFrame([(1, ["a", "b", "c"]), (2, ["a"])], "basket_id long, items array<string>")
+    rules = spark.createDataFrame([(["a"], "b", 2.0, 0.5, 0.1, 1.5), (["c"], "b", 3.0, 0.4, 0.1, 2.2)],
+                                  "antecedents array<string>, consequent string, lift double, confidence double, support double, score double")
+    examples = B.leave_one_out(baskets).select("basket_id", "held_out", F.lit("b").alias("candidate"))
+    found = X.case_features(examples, baskets, rules)
+    assert not re.search(r"Join \[basket_id#\d+L, candidate", _plan(found))
+    assert {r.held_out: (r.max_lift, r.num_rules) for r in found.collect()} == {"a": (3.0, 1.0), "b": (3.0, 2.0), "c": (2.0, 1.0)}
