@@ -42,6 +42,13 @@ def test_faults_are_looked_up(spark):
         4: (["date_time", "item", "period_day"], False)}
 
 
+def test_candidates_are_filtered_as_rows(spark):
+    cases = spark.createDataFrame([(1, ["a"]), (2, [])], "case long, context array<string>")
+    found = X.candidate_items(cases, spark.createDataFrame([("a",), ("b",)], "item string"), ["case"])
+    assert "lambda" not in _plan(found)
+    assert sorted(tuple(r) for r in found.collect()) == [(1, "b"), (2, "a"), (2, "b")]
+
+
 def test_examples_meet_their_basket_by_its_id_alone(spark):
     baskets = spark.createDataFrame([(1, ["a", "b", "c"]), (2, ["a"])], "basket_id long, items array<string>")
     rules = spark.createDataFrame([(["a"], "b", 2.0, 0.5, 0.1, 1.5), (["c"], "b", 3.0, 0.4, 0.1, 2.2)],
