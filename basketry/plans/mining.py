@@ -13,6 +13,8 @@ from basketry.session import keep
 from basketry.sources.readers import read_till_lines
 from basketry.sources.writers import write_baskets_csv, write_baskets_parquet, write_itemsets, write_rules
 
+PART_BASKETS = 500_000  # baskets that one task caches and mines
+
 
 def prepare_baskets(spark: SparkSession, lines_path: str, out_dir: str, fmt: str = "parquet") -> DataFrame:
     """Raw till lines -> one sorted, distinct item list per receipt, saved twice.
@@ -39,10 +41,16 @@ def mine_basket_rules(baskets: DataFrame, out_dir: str, min_support: float = 0.0
 
 def transactions_to_rules(spark: SparkSession, lines_path: str, out_dir: str, min_support: float = 0.01,
                           min_confidence: float = 0.2, fmt: str = "parquet") -> DataFrame:
-    """Till lines -> receipt baskets (saved) -> itemsets and rules (saved); return the rules."""
+    """Till lines -> receipt baskets (saved) -> itemsets and rules (saved); return the rules.
+
+    Saved baskets take many times less room than cached ones, so a task that
+    reads its share of the files would cache far more than that.  They are spread
+    by receipt first, at most about ``PART_BASKETS`` to a task.
+    """
     baskets = build_baskets(read_till_lines(spark, lines_path, fmt))
     table = write_baskets_parquet(baskets, f"{out_dir}/baskets_parquet")
-    return mine_basket_rules(table, out_dir, min_support, min_confidence)
+    parts = max(spark.sparkContext.defaultParallelism, table.count() // PART_BASKETS + 1)
+    return mine_basket_rules(table.repartition(parts, "transaction_id"), out_dir, min_support, min_confidence)
 
 
 def rules_by_period(lines: DataFrame, min_support: float = 0.01, min_confidence: float = 0.2) -> DataFrame:

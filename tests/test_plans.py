@@ -10,6 +10,7 @@ from basketry.functions.timefmt import parse_day_first
 from basketry.operators import baskets as B
 from basketry.operators import features as X
 from basketry.operators.quarantine import line_faults
+from basketry.plans import mining
 from basketry.sources.readers import TILL_LINE_SCHEMA
 
 # Made-up till lines: padded and plain names of one item, a blank one, a missing receipt and an impossible date.
@@ -57,3 +58,13 @@ def test_examples_meet_their_basket_by_its_id_alone(spark):
     found = X.case_features(examples, baskets, rules)
     assert not re.search(r"Join \[basket_id#\d+L, candidate", _plan(found))
     assert {r.held_out: (r.max_lift, r.num_rules) for r in found.collect()} == {"a": (3.0, 1.0), "b": (3.0, 2.0), "c": (2.0, 1.0)}
+
+
+def test_saved_baskets_are_spread_before_mining(spark, tmp_path, monkeypatch):
+    lines = [(n, n, "Tea", None, None, None) for n in range(9)]
+    spark.createDataFrame(lines, TILL_LINE_SCHEMA).write.parquet(f"{tmp_path}/lines")
+    monkeypatch.setattr(mining, "mine_basket_rules", lambda baskets, *_: baskets)
+    monkeypatch.setattr(mining, "PART_BASKETS", 1)
+    mined = mining.transactions_to_rules(spark, f"{tmp_path}/lines", f"{tmp_path}/out")
+    assert mined.rdd.getNumPartitions() == 10
+    assert sorted(tuple(r) for r in mined.collect()) == [(n, ["Tea"]) for n in range(9)]
