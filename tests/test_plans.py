@@ -68,3 +68,12 @@ def test_saved_baskets_are_spread_before_mining(spark, tmp_path, monkeypatch):
     mined = mining.transactions_to_rules(spark, f"{tmp_path}/lines", f"{tmp_path}/out")
     assert mined.rdd.getNumPartitions() == 10
     assert sorted(tuple(r) for r in mined.collect()) == [(n, ["Tea"]) for n in range(9)]
+
+
+def test_stored_baskets_are_spread_before_copies_are_sought(spark, monkeypatch):
+    monkeypatch.setattr(B, "PART_BASKETS", 1)
+    rows = [(1, ["b", " a"]), (1, ["b", " a"]), (2, None), (3, []), (4, ["c"]), (5, ["c"])]
+    found = B.canonical_baskets(spark.createDataFrame(rows, "basket_id long, items array<string>"))
+    assert found.rdd.getNumPartitions() == 7
+    assert "Aggregate" not in _plan(found).split("Exchange hashpartitioning")[-1]
+    assert sorted(tuple(r) for r in found.collect()) == [(1, ["a", "b"]), (3, []), (4, ["c"]), (5, ["c"])]
